@@ -2,7 +2,9 @@
 
 A line loses a trailing carriage return, splits on commas, and each field loses
 surrounding double quotes. Numbers are decimal or exponent literals, or NaN;
-conversion to double is the exact decimal-to-double one.
+conversion to double is Java's exact decimal-to-double one. The per-field
+expressions are written as SQL text so that a 31-field line costs one parse of
+the expression, not hundreds of separate column calls.
 """
 
 from __future__ import annotations
@@ -22,6 +24,32 @@ INTEGER_RE = r"^[+-]?[0-9]+$"
 HEADER_LINE = ",".join(f'"{c}"' for c in RECORD_FIELDS)
 
 
+def sql_str(s: str) -> str:
+    """A SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def field_sql(i: int, arr: str = "_f") -> str:
+    """SQL for the i-th (0-based) field, null when the line is shorter."""
+    return f"get({arr}, {i})"
+
+
+def is_number_sql(f: str) -> str:
+    return f"coalesce({f} RLIKE {sql_str(NUMBER_RE)}, false)"
+
+
+def is_integer_sql(f: str) -> str:
+    return f"coalesce({f} RLIKE {sql_str(INTEGER_RE)}, false)"
+
+
+def to_double_sql(f: str) -> str:
+    return f"CASE WHEN {is_number_sql(f)} THEN CAST({f} AS DOUBLE) END"
+
+
+def to_int_sql(f: str) -> str:
+    return f"CASE WHEN {is_integer_sql(f)} THEN try_cast({f} AS INT) END"
+
+
 def clean_line(line: str | Column = "line") -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(c, "\r$", "")
@@ -35,21 +63,3 @@ def fields(clean: Column) -> Column:
 def is_header(field_array: Column) -> Column:
     """True when the fields are exactly the 31 column names."""
     return field_array == F.array(*[F.lit(c) for c in RECORD_FIELDS])
-
-
-def is_number(f: Column) -> Column:
-    return F.coalesce(f.rlike(NUMBER_RE), F.lit(False))
-
-
-def is_integer(f: Column) -> Column:
-    return F.coalesce(f.rlike(INTEGER_RE), F.lit(False))
-
-
-def to_double(f: Column) -> Column:
-    """A number field as a double, null when empty or not a number."""
-    return F.when(is_number(f), f.cast("double"))
-
-
-def to_int(f: Column) -> Column:
-    """An integer literal as an int, null otherwise (including '1.0' and overflow)."""
-    return F.when(is_integer(f), f.try_cast("int"))

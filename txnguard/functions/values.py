@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from txnguard.layout import FEATURES
 
-_INF = F.lit(float("inf"))
 
 
 def is_finite(col: str | Column) -> Column:
     """True for a non-null finite number; false for null, NaN and +/-Infinity."""
     c = F.col(col) if isinstance(col, str) else col
     # NaN sorts above +Infinity in Spark, so one comparison excludes both.
-    return F.coalesce(F.abs(c) < _INF, F.lit(False))
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
 
 
 def all_finite_sql(cols: Iterable[str] = FEATURES) -> str:
@@ -34,7 +33,7 @@ def value_state(col: str | Column) -> Column:
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(F.isnan(c), F.lit("nan"))
-        .when(F.abs(c) == _INF, F.lit("infinite"))
+        .when(F.abs(c) == F.lit(float("inf")), F.lit("infinite"))
         .otherwise(F.lit("valid"))
     )
 

@@ -15,14 +15,16 @@ from txnguard.functions.csvline import (
     INTEGER_RE,
     NUMBER_RE,
     clean_line,
+    field_sql,
     fields,
     is_header,
-    is_integer,
-    is_number,
-    to_double,
-    to_int,
+    is_integer_sql,
+    is_number_sql,
+    sql_str,
+    to_double_sql,
+    to_int_sql,
 )
-from txnguard.functions.values import is_finite
+from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, LABEL, RECORD_FIELDS
 
 N_FIELDS = len(RECORD_FIELDS)
@@ -37,19 +39,17 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("_n", F.size("_f")).withColumn("_header", is_header(F.col("_f")))
 
 
-def _field(i: int) -> Column:
-    return F.get(F.col("_f"), i)
-
-
 def typed_columns() -> list[Column]:
     """Time, V1..V28, Amount as doubles and Class as an integer, from the field array."""
-    return [to_double(_field(i)).alias(c) for i, c in enumerate(FEATURES)] + [to_int(_field(N_FIELDS - 1)).alias(LABEL)]
+    cols = [F.expr(to_double_sql(field_sql(i))).alias(c) for i, c in enumerate(FEATURES)]
+    return cols + [F.expr(to_int_sql(field_sql(N_FIELDS - 1))).alias(LABEL)]
 
 
-def _strict_checks() -> list[Column]:
-    feature_ok = [is_number(_field(i)) & (_field(i) != "") for i in range(len(FEATURES))]
-    label_ok = is_integer(_field(N_FIELDS - 1)) & to_int(_field(N_FIELDS - 1)).isNotNull()
-    return [*feature_ok, label_ok]
+def _strict_checks_sql() -> str:
+    feature_ok = [f"({is_number_sql(field_sql(i))} AND {field_sql(i)} != '')" for i in range(len(FEATURES))]
+    label = field_sql(N_FIELDS - 1)
+    label_ok = f"({is_integer_sql(label)} AND try_cast({label} AS INT) IS NOT NULL)"
+    return "array(" + ", ".join([*feature_ok, label_ok]) + ")"
 
 
 def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +60,7 @@ def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     the first bad field (or 'field_count').
     """
     staged = stage_lines(lines).where(~F.col("_header"))
-    checks = F.array(*_strict_checks())
+    checks = F.expr(_strict_checks_sql())
     first_bad = F.array_position(checks, False)
     names = F.array(*[F.lit(c) for c in RECORD_FIELDS])
     bad_field = (
@@ -88,7 +88,7 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     with its text and reason.
     """
     staged = stage_lines(lines)
-    all_numbers = F.forall(F.col("_f"), lambda f: (f == "") | f.rlike(NUMBER_RE))
+    all_numbers = F.expr(f"forall(_f, x -> x = '' OR x RLIKE {sql_str(NUMBER_RE)})")
     outcome = (
         F.when(F.col("_header"), F.lit("header"))
         .when(F.col("_n") != N_FIELDS, F.lit("field_count"))
@@ -109,21 +109,21 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def scorable(lines: DataFrame) -> DataFrame:
     """Lines that can be scored: 31 fields whose 30 features are finite numbers; Class is ignored."""
     staged = stage_lines(lines).where(~F.col("_header") & (F.col("_n") == N_FIELDS))
-    typed = staged.select(*KEY, *[to_double(_field(i)).alias(c) for i, c in enumerate(FEATURES)])
-    return typed.where(F.forall(F.array(*[F.col(c) for c in FEATURES]), lambda x: is_finite(x)))
+    typed = staged.select(*KEY, *[F.expr(to_double_sql(field_sql(i))).alias(c) for i, c in enumerate(FEATURES)])
+    return typed.where(all_finite(FEATURES))
 
 
 _RANKS = {1: "int", 2: "bigint", 3: "double", 4: "string"}
 
 
-def _type_rank(f: Column) -> Column:
+def _type_rank_sql(f: str) -> str:
     """1 int, 2 bigint, 3 double, 4 string; null for an empty or absent value."""
+    integer = f"{f} RLIKE {sql_str(INTEGER_RE)}"
     return (
-        F.when(f.isNull() | (f == ""), F.lit(None).cast("int"))
-        .when(f.rlike(INTEGER_RE) & f.try_cast("int").isNotNull(), F.lit(1))
-        .when(f.rlike(INTEGER_RE) & f.try_cast("bigint").isNotNull(), F.lit(2))
-        .when(f.rlike(INFER_NUMBER_RE), F.lit(3))
-        .otherwise(F.lit(4))
+        f"CASE WHEN {f} IS NULL OR {f} = '' THEN CAST(NULL AS INT) "
+        f"WHEN {integer} AND try_cast({f} AS INT) IS NOT NULL THEN 1 "
+        f"WHEN {integer} AND try_cast({f} AS BIGINT) IS NOT NULL THEN 2 "
+        f"WHEN {f} RLIKE {sql_str(INFER_NUMBER_RE)} THEN 3 ELSE 4 END"
     )
 
 
@@ -137,7 +137,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """
     staged = stage_lines(lines)
     data = ~(F.col("line_no") == 1)
-    aggs = [F.max(F.when(data, _type_rank(_field(i)))).alias(f"_r{i}") for i in range(N_FIELDS)]
+    aggs = [F.expr(f"max(CASE WHEN line_no != 1 THEN {_type_rank_sql(field_sql(i))} END)").alias(f"_r{i}")
+            for i in range(N_FIELDS)]
     aggs.append(F.min(F.when(~data, F.struct("file_name", "_f"))).alias("_head"))
     wide = staged.agg(*aggs)
     rank_names = F.create_map(*[v for k, t in _RANKS.items() for v in (F.lit(k), F.lit(t))])

@@ -10,6 +10,7 @@ from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import features, sampling
 from txnguard.plans import log
+from txnguard.plans.sql_fragments import SPLIT_SQL, VALID_SQL
 from txnguard.sources.tables import card_txns
 from txnguard.workspace import dataset_dir
 
@@ -107,3 +108,50 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
                                   side.alias("split"))
 
 
+
+
+# Reference SQL (DuckDB) stating what the preparation jobs return; tests compare the jobs with it.
+
+_RATIO = ("CAST(count(*) FILTER (WHERE Class = 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE Class = 1), 0)")
+
+CLASS_WEIGHTS_SQL = f"""
+WITH r AS (SELECT {_RATIO} AS ratio FROM card_txns)
+SELECT t.*, CASE WHEN t.Class = 1 THEN r.ratio + 1 ELSE 1.0 END AS weight
+FROM card_txns t, r WHERE t.Class IN (0, 1)"""
+
+CLASS_WEIGHTS_TRAIN_RATIO_SQL = f"""
+WITH s AS (SELECT *, {SPLIT_SQL} AS split FROM card_txns),
+     r AS (SELECT {_RATIO} AS ratio FROM s WHERE split = 'train')
+SELECT s.*, CASE WHEN s.Class = 1 THEN r.ratio + 1 ELSE 1.0 END AS weight
+FROM s, r WHERE s.Class IN (0, 1)"""
+
+CLASS_WEIGHT_TOTALS_SQL = f"""
+WITH r AS (SELECT {_RATIO} AS ratio FROM card_txns)
+SELECT Class, count(*) AS n_rows, sum(CASE WHEN Class = 1 THEN r.ratio + 1 ELSE 1.0 END) AS total_weight
+FROM card_txns, r WHERE Class IN (0, 1) AND r.ratio IS NOT NULL GROUP BY Class"""
+
+HASH_TRAIN_TEST_SPLIT_SQL = f"SELECT *, {SPLIT_SQL} AS split FROM card_txns"
+
+SPLIT_COUNTS_SQL = f"SELECT {SPLIT_SQL} AS split, count(*) AS n_rows FROM card_txns GROUP BY 1"
+
+SPLIT_CLASS_COUNTS_SQL = f"SELECT {SPLIT_SQL} AS split, Class, count(*) AS n_rows FROM card_txns GROUP BY 1, 2"
+
+_FEATURE_LIST = "[" + ", ".join(FEATURES) + "]"
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"SELECT txn_id, {_FEATURE_LIST} AS features, Class FROM card_txns WHERE {VALID_SQL}"
+
+SCALER_DEVIATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS feature, stddev_samp({c}) AS stddev FROM card_txns WHERE {VALID_SQL}"
+    for i, c in enumerate(FEATURES)
+)
+
+_DEVS = "SELECT " + ", ".join(f"stddev_samp({c}) AS s_{c}" for c in FEATURES) + f" FROM card_txns WHERE {VALID_SQL}"
+_SCALED = "[" + ", ".join(f"CASE WHEN s.s_{c} > 0 THEN t.{c} / s.s_{c} ELSE 0.0 END" for c in FEATURES) + "]"
+
+SCALE_FEATURES_SQL = f"""
+SELECT t.txn_id, t.Class, {_SCALED} AS features_scaled
+FROM card_txns t, ({_DEVS}) s WHERE {VALID_SQL.replace('isfinite(', 'isfinite(t.')}"""
+
+PREPARE_TRAINING_DATA_SQL = f"""
+SELECT t.txn_id, {_SCALED} AS features_scaled, t.Class, {SPLIT_SQL.replace('txn_id', 't.txn_id')} AS split
+FROM card_txns t, ({_DEVS}) s WHERE {VALID_SQL.replace('isfinite(', 'isfinite(t.')}"""

@@ -90,3 +90,60 @@ def dedupe_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_by_class(spark: SparkSession, base_dir: str, value: int = 1) -> DataFrame:
     """Rows of one class (fraud by default)."""
     return sampling.filter_by_class(card_txns(spark, base_dir), value)
+
+
+# Reference SQL (DuckDB) stating what the profiling jobs return; tests compare the jobs with it.
+
+_STAT_COLUMNS = [*FEATURES, LABEL]
+
+ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM card_txns"
+
+CLASS_DISTRIBUTION_SQL = "SELECT Class, CAST(count(*) AS BIGINT) AS n_rows FROM card_txns GROUP BY Class"
+
+IMBALANCE_RATIO_SQL = """
+SELECT count(*) FILTER (WHERE Class = 1) AS fraud_count,
+       count(*) FILTER (WHERE Class = 0) AS normal_count,
+       CASE WHEN count(*) FILTER (WHERE Class = 1) > 0
+            THEN CAST(count(*) FILTER (WHERE Class = 0) AS DOUBLE) / count(*) FILTER (WHERE Class = 1) END AS ratio
+FROM card_txns"""
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM card_txns"
+    for c in [ID, *FEATURES, LABEL]
+)
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min, "
+    f"max(CAST({c} AS DOUBLE)) AS max FROM card_txns"
+    for c in _STAT_COLUMNS
+)
+
+INVALID_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE))) AS n_nan, "
+    f"count(*) FILTER (WHERE isinf(CAST({c} AS DOUBLE))) AS n_infinite, "
+    f"count(*) FILTER (WHERE isfinite(CAST({c} AS DOUBLE))) AS n_valid FROM card_txns"
+    for c in _STAT_COLUMNS
+)
+
+_STATE = "CASE WHEN {c} IS NULL THEN 'null' WHEN isnan({c}) THEN 'nan' WHEN isinf({c}) THEN 'infinite' END"
+
+INVALID_FEATURE_ROWS_SQL = f"""
+SELECT txn_id, bad_columns, CASE WHEN len(kinds) = 1 THEN kinds[1] ELSE 'mixed' END AS reason
+FROM (
+  SELECT txn_id,
+         list_filter([{", ".join(f"CASE WHEN ({_STATE.format(c=c)}) IS NOT NULL THEN '{c}' END" for c in FEATURES)}],
+                     lambda x: x IS NOT NULL) AS bad_columns,
+         list_distinct(list_filter([{", ".join(_STATE.format(c=c) for c in FEATURES)}], lambda x: x IS NOT NULL)) AS kinds
+  FROM card_txns)
+WHERE len(bad_columns) > 0"""
+
+REPEATED_TRANSACTIONS_SQL = """
+WITH d AS (SELECT *, count(*) AS c FROM card_txns GROUP BY ALL)
+SELECT txn_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct, count(*) > 1 AS conflicting
+FROM d GROUP BY txn_id HAVING sum(c) > 1"""
+
+DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_txns"
+
+FILTER_BY_CLASS_SQL = "SELECT * FROM card_txns WHERE Class = 1"
