@@ -1,0 +1,22 @@
+"""Spread small inputs over all task slots before heavy per-row work.
+
+A large table arrives in thousands of splits and needs nothing here. A small
+one can arrive as a single Parquet row group, which Spark reads in one task;
+per-row work such as JSON decoding or model training would then run on one
+core. Such inputs are redistributed round-robin to as many partitions as the
+cluster has task slots; inputs that already have that many pass unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` unchanged when it has at least ``min_partitions`` partitions, else repartitioned round-robin."""
+    if df.isStreaming:
+        return df
+    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
