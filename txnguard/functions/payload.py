@@ -38,7 +38,7 @@ def decode_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
     """SQL text of struct(reason, txn_id, features..., Class) decoded from the payload text ``text_sql``."""
     fields = [*features]
     per_field = ", ".join(
-        f"'k{i}', {_kind('v', f)}, 'n{i}', CAST(try_variant_get(v, '$.{f}', 'string') AS DOUBLE)"
+        f"'k{i}', {_kind('v', f)}, 'n{i}', try_variant_get(v, '$.{f}', 'double')"
         for i, f in enumerate(fields)
     )
     per_field += (f", 'kid', {_kind('v', ID)}, 'kl', {_kind('v', LABEL)}, 'obj', "

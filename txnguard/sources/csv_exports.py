@@ -16,7 +16,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     A final newline ends the last line rather than starting an empty one.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     # Files written by write_export_files sit in file_name=<name> folders; others are named by their path.
     name = F.col("file_name") if "file_name" in raw.columns else F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
     files = raw.select(name.alias("_path_tail"), "value")
