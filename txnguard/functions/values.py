@@ -19,7 +19,11 @@ def is_finite(col: str | Column) -> Column:
 
 
 def all_finite_sql(cols: Iterable[str] = FEATURES) -> str:
-    return " AND ".join(f"coalesce(abs(`{c}`) < CAST('Infinity' AS DOUBLE), false)" for c in cols)
+    """SQL that is true when every column is non-null and finite, and false (never null) otherwise.
+
+    Written as IS NOT NULL conjuncts so that a scan can use them to skip data.
+    """
+    return " AND ".join(f"(`{c}` IS NOT NULL AND abs(`{c}`) < CAST('Infinity' AS DOUBLE))" for c in cols)
 
 
 def all_finite(cols: Iterable[str] = FEATURES) -> Column:

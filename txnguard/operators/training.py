@@ -16,10 +16,12 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from txnguard.functions.split import split_side
 from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, ID, LABEL
+from txnguard.operators.partitioning import spread
 from txnguard.operators.sampling import NoFraudRowsError, weight_column
 
 LOGISTIC = "logistic"
@@ -102,8 +104,16 @@ def training_set(df: DataFrame, ratio_from: str = "all") -> TrainingSet:
 
 
 def fit(kind: str, ts: TrainingSet) -> PipelineModel:
-    """Fit the pipeline of ``kind`` on the training side only."""
-    return pipeline_for(kind).fit(ts.train)
+    """Fit the pipeline of ``kind`` on the training side only.
+
+    The scaler and the optimiser make several passes over the training rows, so
+    they are spread over the task slots and persisted for the fit, then released.
+    """
+    train = spread(ts.train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline_for(kind).fit(train)
+    finally:
+        train.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> str:
