@@ -20,14 +20,15 @@ from txnguard.sources.tables import scorer_coefs, txn_messages
 from txnguard.streaming import batches, dedupe, landing, scorer, totals
 from txnguard.workspace import new_run_dir
 
-#: Files the recorded topic is cut into, and files read per micro-batch.
-RECORDED_FILES = 8
-FILES_PER_TRIGGER = 2
+#: Micro-batches a replay of the recorded topic is cut into.
+REPLAY_BATCHES = 2
 
 
 def _replay(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
-    path = topic.record_topic(txn_messages(spark, base_dir), run_dir + "/topic", RECORDED_FILES)
-    return topic.read_recorded_stream(spark, path, FILES_PER_TRIGGER)
+    """The recorded topic as a stream: one file per task slot per micro-batch, REPLAY_BATCHES batches."""
+    slots = spark.sparkContext.defaultParallelism
+    path = topic.record_topic(txn_messages(spark, base_dir), run_dir + "/topic", slots * REPLAY_BATCHES)
+    return topic.read_recorded_stream(spark, path, slots)
 
 
 def _coefs(spark: SparkSession, base_dir: str, model_id: str = "linear_a"):
