@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import dedupe, profile, sampling
@@ -92,6 +93,23 @@ def filter_by_class(spark: SparkSession, base_dir: str, value: int = 1) -> DataF
     return sampling.filter_by_class(card_txns(spark, base_dir), value)
 
 
+def fraud_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per hour of day of the feed clock (Time in seconds).
+
+    Rows without a finite Time are left out; the rate is over rows labelled 0 or 1.
+    """
+    df = card_txns(spark, base_dir).where(F.abs(F.col("Time")) < F.lit(float("inf")))
+    hour = F.pmod(F.floor(F.col("Time") / 3600), F.lit(24)).cast("int")
+    counts = df.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col(LABEL) == 1).alias("n_fraud"),
+        F.count_if(F.col(LABEL) == 0).alias("n_normal"),
+    )
+    labelled = F.col("n_fraud") + F.col("n_normal")
+    return counts.select("hour", "n_rows", "n_fraud", "n_normal",
+                         F.when(labelled > 0, F.col("n_fraud") / labelled).alias("fraud_rate"))
+
+
 # Reference SQL (DuckDB) stating what the profiling jobs return; tests compare the jobs with it.
 
 _STAT_COLUMNS = [*FEATURES, LABEL]
@@ -147,3 +165,10 @@ FROM d GROUP BY txn_id HAVING sum(c) > 1"""
 DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_txns"
 
 FILTER_BY_CLASS_SQL = "SELECT * FROM card_txns WHERE Class = 1"
+
+FRAUD_RATE_BY_HOUR_SQL = """
+SELECT CAST(floor(Time / 3600) % 24 AS INTEGER) AS hour, count(*) AS n_rows,
+       count(*) FILTER (WHERE Class = 1) AS n_fraud, count(*) FILTER (WHERE Class = 0) AS n_normal,
+       CAST(count(*) FILTER (WHERE Class = 1) AS DOUBLE) / nullif(count(*) FILTER (WHERE Class IN (0, 1)), 0)
+         AS fraud_rate
+FROM card_txns WHERE isfinite(Time) GROUP BY 1"""
