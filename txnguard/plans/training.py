@@ -63,11 +63,8 @@ def train_logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save and evaluate the weighted random forest: AUC and weighted metrics on the hold-out."""
     ts, _, scored = _train(spark, base_dir, FOREST)
-    scored = scored.withColumn("model", F.lit(FOREST))
-    auc = metrics.roc_auc(scored, "p_fraud", ["model"])
-    thr = metrics.threshold_metrics(scored, ["model"])
-    return auc.join(thr, "model").select("model", *_counts(ts), "auc", "weighted_precision",
-                                         "weighted_recall", "weighted_f1")
+    ev = metrics.evaluate_scores(scored.withColumn("model", F.lit(FOREST)), "p_fraud", 0.5, ["model"])
+    return ev.select("model", *_counts(ts), "auc", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
 def train_logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,9 +99,8 @@ def compare_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
         model = saved_model(spark, base_dir, kind)
         parts.append(score_pipeline(model, ts.test).select(F.lit(kind).alias("model"), LABEL, "p_fraud", "prediction"))
     scored = parts[0].unionByName(parts[1])
-    auc = metrics.roc_auc(scored, "p_fraud", ["model"])
-    thr = metrics.threshold_metrics(scored, ["model"])
-    return auc.join(thr, "model").select(
+    ev = metrics.evaluate_scores(scored, "p_fraud", 0.5, ["model"])
+    return ev.select(
         "model", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc", "weighted_recall",
         F.col("recall").alias("fraud_recall"), F.col("precision").alias("fraud_precision"))
 
@@ -128,8 +124,7 @@ def evaluate_saved_model(spark: SparkSession, base_dir: str, kind: str = LOGISTI
     model = saved_model(spark, base_dir, kind)
     rows = card_txns(spark, base_dir).where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1))
     scored = score_pipeline(model, rows).withColumn("model", F.lit(kind))
-    auc = metrics.roc_auc(scored, "p_fraud", ["model"])
-    thr = metrics.threshold_metrics(scored, ["model"])
-    return auc.join(thr, "model").select(
+    ev = metrics.evaluate_scores(scored, "p_fraud", 0.5, ["model"])
+    return ev.select(
         (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "tp", "fp", "tn", "fn", "auc",
         "weighted_precision", "weighted_recall", "weighted_f1")
