@@ -135,3 +135,30 @@ def test_small_payloads(spark):
             assert g_a == a
     assert TOPIC_RECORD_SCHEMA.fieldNames()[:2] == ["key", "value"]
     assert messages.DECODED_COLUMNS[0] == "partition"
+
+
+def test_published_messages_round_trip(spark):
+    base = data_dir("odd")
+    rows = pq.read_table(f"{base}/card_txns.parquet").to_pylist()
+    out = message_jobs.publish_transaction_messages(spark, base).collect()
+    assert len(out) == len(rows)
+    want = sorted(
+        tuple(sorted((k, v) for k, v in r.items() if v is not None and not (isinstance(v, float) and not math.isfinite(v))))
+        for r in rows
+    )
+    got = sorted(tuple(sorted(json.loads(r["value"]).items())) for r in out)
+    assert got == want
+
+
+def test_published_export_lines_decode_back(spark):
+    from txnguard.plans import exports as export_jobs
+
+    base = data_dir("odd")
+    typed, _ = export_jobs.exports.strict_cast(spark.read.parquet(f"{base}/txn_csv_lines.parquet"))
+    want = {(r["file_name"], r["line_no"]): {k: v for k, v in r.asDict().items()
+                                             if k not in ("file_name", "line_no") and v is not None
+                                             and not (isinstance(v, float) and math.isnan(v))}
+            for r in typed.collect()}
+    got = {(r["file_name"], r["line_no"]): json.loads(r["value"])
+           for r in export_jobs.publish_export_lines(spark, base).collect()}
+    assert got == want

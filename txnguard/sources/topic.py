@@ -50,7 +50,8 @@ def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC,
     """Send each row's ``value`` (and ``key`` when present) to the topic, or to text files offline.
 
     The broker write raises when a send fails, failing the job rather than
-    dropping messages. Offline, each message becomes one line of a text file.
+    dropping messages. Offline, each message becomes one line of a text file,
+    and the lines written are counted against the messages given.
     """
     if servers:
         cols = [c for c in ("key", "value") if c in messages.columns]
@@ -58,5 +59,9 @@ def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC,
          .option("topic", topic).save())
     elif folder:
         messages.select(F.col("value").cast("string")).write.text(folder)
+        sent = messages.sparkSession.read.text(folder).count()
+        expected = messages.count()
+        if sent != expected:
+            raise RuntimeError(f"published {sent} of {expected} messages to {folder}")
     else:
         raise ValueError("publish needs broker servers or an output folder")
