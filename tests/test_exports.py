@@ -152,3 +152,19 @@ def test_files_round_trip(spark, lines):
     write_export_files(spark.read.parquet(f"{base}/txn_csv_lines.parquet"), out)
     back = {(r["file_name"], r["line_no"]): r["line"] for r in read_export_files(spark, out).collect()}
     assert back == {(r["file_name"], r["line_no"]): r["line"] for r in rows}
+
+
+def test_csv_table_read_and_cast(spark, tmp_path):
+    from txnguard.operators.exports import cast_fields
+    from txnguard.sources.csv_exports import read_csv_table
+
+    # A made-up two-row export with a label written 1.0 and an empty amount.
+    path = tmp_path / "t.csv"
+    path.write_text('"Time","V1","Amount","Class"\n10,0.5,1.25,"0"\n1e+05,-2,,1.0\n')
+    text = read_csv_table(spark, str(path))
+    lenient = cast_fields(text, strict=False).collect()
+    assert [tuple(r) for r in lenient] == [(10.0, 0.5, 1.25, 0), (100000.0, -2.0, None, None)]
+    with pytest.raises(Exception):
+        cast_fields(text, strict=True).collect()
+    inferred = read_csv_table(spark, str(path), infer=True)
+    assert dict(inferred.dtypes)["V1"] == "double"

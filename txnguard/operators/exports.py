@@ -153,3 +153,17 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows)).where(F.col("column_name").isNotNull())
+
+
+def cast_fields(text_table: DataFrame, label: str = LABEL, strict: bool = True) -> DataFrame:
+    """Type a table of text columns: the label to int, every other column to double, in one select.
+
+    Strict casting fails the job on the first unreadable value (ANSI cast);
+    lenient casting turns unreadable values into null.
+    """
+    def cast(c: str) -> Column:
+        to = "int" if c == label else "double"
+        col = F.col(c)
+        return (col.cast(to) if strict else col.try_cast(to)).alias(c)
+
+    return text_table.select(*[cast(c) for c in text_table.columns])

@@ -30,3 +30,19 @@ def write_export_files(lines: DataFrame, path: str) -> str:
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "line").write.partitionBy("file_name").text(path))
     return path
+
+
+def read_csv_table(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
+    """Read headered CSV files as a table.
+
+    With a ``schema`` (for example the transaction layout without the id) the
+    files are read in one pass with no inference. ``infer=True`` lets Spark infer
+    types, which costs an extra pass and makes types depend on the data. Without
+    either, every column is read as text, ready for :func:`txnguard.operators.exports.cast_fields`.
+    """
+    reader = spark.read.option("header", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
