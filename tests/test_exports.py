@@ -168,3 +168,19 @@ def test_csv_table_read_and_cast(spark, tmp_path):
         cast_fields(text, strict=True).collect()
     inferred = read_csv_table(spark, str(path), infer=True)
     assert dict(inferred.dtypes)["V1"] == "double"
+
+
+def test_line_numbers_exact_across_many_splits(spark, tmp_path):
+    # Made-up file of numbered lines, some blank and some ending in a carriage return.
+    lines = [f"{i},{'x' * (i % 37)}" + ("\r" if i % 5 == 0 else "") if i % 11 else "" for i in range(1, 3001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.csv").write_text("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read_export_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("big.csv", i + 1): line for i, line in enumerate(lines)}
+    want.update({("small.csv", 1): "a", ("small.csv", 2): "b"})
+    assert got == want

@@ -1,28 +1,40 @@
 """CSV export files as numbered lines, and numbered lines as files.
 
-Exports are written by a file-at-a-time exporter and hold a bounded number of
-lines each, so a file is read whole by one task and split into its lines with
-their 1-based numbers; files are spread over all tasks.
+Files are read as plain lines through Spark's splittable text reader, so a
+large export spreads over many tasks. A line's number is recovered exactly
+from where its split starts in the file and its position inside the split:
+rows of one split are contiguous and in file order within a partition, so
+their position is the distance from the split's smallest row id, and a small
+table with one row per split gives the lines that come before each split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, line) for every line of the CSV files under ``path``.
+    """(file_name, line_no, line) for every line of the text files under ``path``.
 
-    A final newline ends the last line rather than starting an empty one.
+    Lines end at newline characters only; a carriage return stays in the line.
     """
-    raw = spark.read.text(path, wholetext=True)
+    raw = spark.read.text(path, lineSep="\n")
     # Files written by write_export_files sit in file_name=<name> folders; others are named by their path.
-    name = F.col("file_name") if "file_name" in raw.columns else F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-    files = raw.select(name.alias("_path_tail"), "value")
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select("_path_tail", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.select(F.col("_path_tail").alias("file_name"), (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    rows = raw.select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    split_key = ["_file", "_block"]
+    splits = rows.groupBy(*split_key).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One row per file split: bounded by total input size over the split size.
+    numbered = rows.join(F.broadcast(splits.select(*split_key, "_first", "_before")), split_key)
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def write_export_files(lines: DataFrame, path: str) -> str:
