@@ -107,3 +107,26 @@ def test_schema_feature_list_and_preview(spark):
 def test_explore_profile_types(spark):
     rows = {r["column_name"]: r for r in profiling.explore_transactions(spark, data_dir("odd")).collect()}
     assert len(rows) == 31 and rows["Class"]["data_type"] == "int" and rows["V1"]["data_type"] == "double"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_amount_quantiles_by_class(spark, dataset):
+    import pyarrow.parquet as pq
+
+    base = data_dir(dataset)
+    rows = pq.read_table(f"{base}/card_txns.parquet", columns=["Amount", "Class"]).to_pylist()
+    by_class = {}
+    for r in rows:
+        if r["Class"] in (0, 1) and r["Amount"] is not None and math.isfinite(r["Amount"]):
+            by_class.setdefault(r["Class"], []).append(r["Amount"])
+    got = {r["Class"]: r for r in profiling.amount_quantiles_by_class(spark, base).collect()}
+    assert set(got) == set(by_class)
+    for c, values in by_class.items():
+        values.sort()
+        n = len(values)
+        g = got[c]
+        assert g["n_rows"] == n and g["max_amount"] == values[-1]
+        assert g["mean_amount"] == pytest.approx(sum(values) / n)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            share = sum(v <= g[name] for v in values) / n
+            assert share >= q - 0.001 - 1 / n and g[name] in values

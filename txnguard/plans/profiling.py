@@ -110,6 +110,25 @@ def fraud_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(labelled > 0, F.col("n_fraud") / labelled).alias("fraud_rate"))
 
 
+#: Quantiles of Amount reported per class.
+AMOUNT_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def amount_quantiles_by_class(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Rows, mean, approximate median, 90th and 99th percentiles and maximum of Amount per class.
+
+    Rows with a finite Amount and a label of 0 or 1 count. Quantiles come from a
+    mergeable sketch built map-side (relative rank error about 1/accuracy), so
+    the normal class, which holds almost every row, never gathers in one task.
+    """
+    df = card_txns(spark, base_dir).where((F.abs(F.col("Amount")) < F.lit(float("inf"))) & F.col(LABEL).isin(0, 1))
+    q = F.percentile_approx("Amount", list(AMOUNT_QUANTILES), accuracy)
+    stats = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_rows"), F.avg("Amount").alias("mean_amount"),
+                                  q.alias("_q"), F.max("Amount").alias("max_amount"))
+    return stats.select(LABEL, "n_rows", "mean_amount", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                        F.col("_q")[2].alias("p99"), "max_amount")
+
+
 # Reference SQL (DuckDB) stating what the profiling jobs return; tests compare the jobs with it.
 
 _STAT_COLUMNS = [*FEATURES, LABEL]
