@@ -162,3 +162,29 @@ def test_published_export_lines_decode_back(spark):
     got = {(r["file_name"], r["line_no"]): json.loads(r["value"])
            for r in export_jobs.publish_export_lines(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 23])
+def test_lateness_matches_running_max(spark, topic, partitions):
+    from txnguard.operators.lateness import record_lags
+
+    base, records = topic
+    want = {}
+    best: dict[int, object] = {}
+    for rec in sorted(records, key=lambda r: (r["partition"], r["offset"])):
+        prev = best.get(rec["partition"])
+        lag = None if prev is None else (prev - rec["timestamp"]).total_seconds()
+        want[(rec["partition"], rec["offset"])] = lag
+        best[rec["partition"]] = rec["timestamp"] if prev is None else max(prev, rec["timestamp"])
+    got = {(r["partition"], r["offset"]): r["lag_seconds"]
+           for r in record_lags(spark.read.parquet(f"{base}/txn_messages.parquet"), partitions).collect()}
+    assert got.keys() == want.keys()
+    for k, lag in want.items():
+        assert (got[k] is None) == (lag is None)
+        if lag is not None:
+            assert got[k] == pytest.approx(lag, abs=1e-6)
+    profile = {r["partition"]: r for r in message_jobs.late_message_profile(spark, base).collect()}
+    for p, r in profile.items():
+        lags = [v for (q, _), v in want.items() if q == p]
+        assert r["n_records"] == len(lags)
+        assert r["n_late"] == sum(1 for v in lags if v is not None and v > 30)

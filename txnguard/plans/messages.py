@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnguard.functions.values import is_finite
 from txnguard.layout import FEATURES, ID, LABEL
-from txnguard.operators import messages
+from txnguard.operators import lateness, messages
 from txnguard.operators.partitioning import spread
 from txnguard.sources import topic
 from txnguard.sources.tables import card_txns, txn_messages
@@ -50,3 +50,12 @@ def publish_transaction_messages(spark: SparkSession, base_dir: str, servers: st
     out = spark.read.parquet(path + "/messages")
     topic.publish(out, servers=servers, folder=None if servers else path + "/topic")
     return out
+
+
+def late_message_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records, records more than 30 s behind an earlier offset, and the largest lag.
+
+    The largest lag is the smallest watermark delay under which no record of the
+    topic would be dropped as late by an event-time stream.
+    """
+    return lateness.lateness_profile(txn_messages(spark, base_dir), 30.0)
