@@ -27,3 +27,11 @@ def split_side(
 ) -> Column:
     """'train' or 'test' for each row, from its id."""
     return F.when(split_bucket(id_col, seed, buckets) < train_buckets, F.lit("train")).otherwise(F.lit("test"))
+
+
+def split_side_sql(id_col: str = ID, seed: int = SPLIT_SEED, buckets: int = SPLIT_BUCKETS,
+                   train_buckets: int = SPLIT_TRAIN_BUCKETS) -> str:
+    """The same side as :func:`split_side`, as SQL text for use inside larger expressions."""
+    digest = f"md5(concat('{seed}:', CAST(`{id_col}` AS STRING)))"
+    bucket = f"(CAST(conv(substring({digest}, 1, 8), 16, 10) AS BIGINT) % {buckets})"
+    return f"(CASE WHEN {bucket} < {train_buckets} THEN 'train' ELSE 'test' END)"

@@ -17,18 +17,27 @@ from txnguard.layout import FEATURES, ID, LABEL, NON_FEATURES
 _INF = float("inf")
 
 
-def _unpivot(wide: DataFrame, names: Sequence[str], fields: Sequence[str], prefix: str = "_") -> DataFrame:
-    """Turn one wide row of per-column results into one row per column, in order."""
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("column_name"),
-                *[F.col(f"{prefix}{i}_{f}").alias(f) for f in fields],
-            )
-            for i, n in enumerate(names)
-        ]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _aggregate_by_column(df: DataFrame, names: Sequence[str], stats: dict[str, str]) -> DataFrame:
+    """One aggregation computing ``stats`` (SQL templates over {c}) for every column, one output row per column.
+
+    The whole aggregation and its unpivot are two SQL expression lists, sent to
+    Spark in two calls however many columns there are.
+    """
+    aggs = [f"{tpl.format(c=_q(c))} AS _{i}_{k}" for i, c in enumerate(names) for k, tpl in stats.items()]
+    wide = df.selectExpr(*aggs)
+    rows = ", ".join(
+        "struct(" + ", ".join([f"{_lit(c)} AS column_name"] + [f"_{i}_{k} AS {k}" for k in stats]) + ")"
+        for i, c in enumerate(names)
     )
-    return wide.select(F.inline(rows))
+    return wide.selectExpr(f"inline(array({rows}))")
 
 
 def schema_report(df: DataFrame) -> DataFrame:
@@ -61,20 +70,19 @@ def class_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+_DESCRIBE = {
+    "count": "count(CAST({c} AS DOUBLE))",
+    "mean": "avg(CAST({c} AS DOUBLE))",
+    "stddev": "stddev_samp(CAST({c} AS DOUBLE))",
+    "min": "min(CAST({c} AS DOUBLE))",
+    "max": "max(CAST({c} AS DOUBLE))",
+}
+
+
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, stddev (n-1), min and max for each column, typed, in one aggregation."""
     cols = list(cols) if cols is not None else [c for c in df.columns if c != ID]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_{i}_count"),
-            F.avg(x).alias(f"_{i}_mean"),
-            F.stddev_samp(x).alias(f"_{i}_stddev"),
-            F.min(x).alias(f"_{i}_min"),
-            F.max(x).alias(f"_{i}_max"),
-        ]
-    return _unpivot(df.agg(*aggs), cols, ["count", "mean", "stddev", "min", "max"])
+    return _aggregate_by_column(df, cols, _DESCRIBE)
 
 
 def explore_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -89,23 +97,21 @@ def explore_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Nulls per column in one pass; NaN and infinities are values, not nulls."""
     cols = list(cols) if cols is not None else df.columns
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}_n_null") for i, c in enumerate(cols)])
-    return _unpivot(wide, cols, ["n_null"])
+    return _aggregate_by_column(df, cols, {"n_null": "count_if({c} IS NULL)"})
+
+
+_INVALID = {
+    "n_null": "count_if({c} IS NULL)",
+    "n_nan": "count_if(isnan(CAST({c} AS DOUBLE)))",
+    "n_infinite": "count_if(abs(CAST({c} AS DOUBLE)) = CAST('Infinity' AS DOUBLE))",
+    "n_valid": "count_if(abs(CAST({c} AS DOUBLE)) < CAST('Infinity' AS DOUBLE))",
+}
 
 
 def invalid_value_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: nulls, NaN, infinities and valid (non-null finite) values, in one pass."""
     cols = list(cols) if cols is not None else [*FEATURES, LABEL]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count_if(x.isNull()).alias(f"_{i}_n_null"),
-            F.count_if(F.isnan(x)).alias(f"_{i}_n_nan"),
-            F.count_if(F.abs(x) == F.lit(_INF)).alias(f"_{i}_n_infinite"),
-            F.count_if(F.abs(x) < F.lit(_INF)).alias(f"_{i}_n_valid"),
-        ]
-    return _unpivot(df.agg(*aggs), cols, ["n_null", "n_nan", "n_infinite", "n_valid"])
+    return _aggregate_by_column(df, cols, _INVALID)
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: str = ID) -> DataFrame:

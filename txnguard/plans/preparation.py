@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.functions.split import split_side
-from txnguard.functions.values import all_finite
+from txnguard.functions.split import split_side, split_side_sql
+from txnguard.functions.values import all_finite, all_finite_sql
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import features, sampling
 from txnguard.plans import log
@@ -89,23 +89,22 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     deviations all come from a single aggregation over the table.
     """
     df = card_txns(spark, base_dir)
-    valid = all_finite(FEATURES)
-    side = split_side(ID)
-    audit = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns],
-        F.count_if(~valid).alias("n_invalid"),
-        F.count_if(valid & (side == "train")).alias("n_train"),
-        F.count_if(valid & (side == "test")).alias("n_test"),
-        F.count_if(valid).alias("n_valid"),
-        *features.deviation_aggregates(FEATURES, where=valid),
+    valid, side = all_finite_sql(FEATURES), split_side_sql(ID)
+    audit = df.selectExpr(
+        *[f"count_if(`{c}` IS NULL) AS `null_{c}`" for c in df.columns],
+        f"count_if(NOT ({valid})) AS n_invalid",
+        f"count_if(({valid}) AND {side} = 'train') AS n_train",
+        f"count_if(({valid}) AND {side} = 'test') AS n_test",
+        f"count_if({valid}) AS n_valid",
+        *[f"stddev_samp(CASE WHEN {valid} THEN `{c}` END) AS _sd_{i}" for i, c in enumerate(FEATURES)],
     ).first()
     log.info("null audit: %s", {c: audit[f"null_{c}"] for c in df.columns})
     log.info("invalid rows left out: %d; train rows: %d; test rows: %d",
              audit["n_invalid"], audit["n_train"], audit["n_test"])
     dev = features.Deviations(tuple(FEATURES), tuple(audit[f"_sd_{i}"] for i in range(len(FEATURES))),
                               audit["n_valid"])
-    return df.where(valid).select(ID, features.scaled_array(dev).alias("features_scaled"), LABEL,
-                                  side.alias("split"))
+    return df.where(all_finite(FEATURES)).select(ID, features.scaled_array(dev).alias("features_scaled"), LABEL,
+                                                 split_side(ID).alias("split"))
 
 
 
