@@ -130,3 +130,10 @@ def test_amount_quantiles_by_class(spark, dataset):
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             share = sum(v <= g[name] for v in values) / n
             assert share >= q - 0.001 - 1 / n and g[name] in values
+
+
+def test_weight_totals_without_fraud_is_empty(spark):
+    df = spark.createDataFrame([(1, 0), (2, 0), (3, None)], "txn_id long, Class int")
+    assert preparation.weight_totals(df).count() == 0
+    both = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "txn_id long, Class int")
+    assert {r["Class"]: r["total_weight"] for r in preparation.weight_totals(both).collect()} == {0: 2.0, 1: 3.0}

@@ -30,8 +30,16 @@ def class_weights_train_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 def class_weight_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and total weight per class: n0 for normal and n0 + n1 for fraud."""
     df = card_txns(spark, base_dir)
-    normal, fraud, ratio = sampling.fraud_ratio(df)
-    weighted = df.where(F.col(LABEL).isin(0, 1)).withColumn("weight", sampling.weight_column(ratio))
+    return weight_totals(df)
+
+
+def weight_totals(df: DataFrame) -> DataFrame:
+    """Rows and summed training weight per class; no rows at all when the table has no fraud row."""
+    counts = sampling.imbalance_ratio(df).first()
+    labelled = df.where(F.col(LABEL).isin(0, 1))
+    if not counts["fraud_count"]:
+        return sampling.class_weight_totals(labelled.where(F.lit(False)).withColumn("weight", F.lit(1.0)))
+    weighted = labelled.withColumn("weight", sampling.weight_column(counts["ratio"]))
     return sampling.class_weight_totals(weighted)
 
 
