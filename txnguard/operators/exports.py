@@ -67,9 +67,9 @@ def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_n") != N_FIELDS, F.lit("field_count"))
         .when(first_bad > 0, F.element_at(names, first_bad.cast("int")))
     )
-    judged = staged.withColumn("_bad", bad_field)
-    typed = judged.where(F.col("_bad").isNull()).select(*KEY, *typed_columns())
-    refused = judged.where(F.col("_bad").isNotNull()).select(
+    checked = staged.withColumn("_bad", bad_field)
+    typed = checked.where(F.col("_bad").isNull()).select(*KEY, *typed_columns())
+    refused = checked.where(F.col("_bad").isNotNull()).select(
         *KEY, F.col("_bad").alias("first_bad_field"), F.col("_text").alias("line"))
     return typed, refused
 
@@ -94,11 +94,11 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .when(F.col("_n") != N_FIELDS, F.lit("field_count"))
         .when(~all_numbers, F.lit("not_a_number"))
     )
-    judged = staged.withColumn("_outcome", outcome)
-    typed = judged.where(F.col("_outcome").isNull()).select(*KEY, *typed_columns())
-    quarantine = judged.where(F.col("_outcome").isNotNull() & (F.col("_outcome") != "header")).select(
+    checked = staged.withColumn("_outcome", outcome)
+    typed = checked.where(F.col("_outcome").isNull()).select(*KEY, *typed_columns())
+    quarantine = checked.where(F.col("_outcome").isNotNull() & (F.col("_outcome") != "header")).select(
         *KEY, F.col("_text").alias("line"), F.col("_outcome").alias("reason"))
-    counts = judged.groupBy(
+    counts = checked.groupBy(
         F.when(F.col("_outcome").isNull(), F.lit("accepted"))
         .when(F.col("_outcome") == "header", F.lit("header"))
         .otherwise(F.lit("quarantined")).alias("outcome")
