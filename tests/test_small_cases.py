@@ -137,3 +137,14 @@ def test_weight_totals_without_fraud_is_empty(spark):
     assert preparation.weight_totals(df).count() == 0
     both = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "txn_id long, Class int")
     assert {r["Class"]: r["total_weight"] for r in preparation.weight_totals(both).collect()} == {0: 2.0, 1: 3.0}
+
+
+def test_fingerprint_equality_follows_grouping(spark):
+    from txnguard.operators.dedupe import repeated_ids
+
+    # Made-up rows: NaN equal to NaN, -0.0 equal to 0.0, and nulls in different columns kept apart.
+    rows = [(1, float("nan"), None), (1, float("nan"), None), (2, -0.0, 1.0), (2, 0.0, 1.0),
+            (3, 1.0, None), (3, None, 1.0), (4, 5.0, 5.0)]
+    df = spark.createDataFrame(rows, "txn_id long, a double, b double")
+    got = {r["txn_id"]: (r["n_rows"], r["n_distinct"], r["conflicting"]) for r in repeated_ids(df).collect()}
+    assert got == {1: (2, 1, False), 2: (2, 1, False), 3: (2, 2, True)}

@@ -115,8 +115,18 @@ def invalid_value_profile(df: DataFrame, cols: Sequence[str] | None = None) -> D
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: str = ID) -> DataFrame:
-    """A repeatable preview: the n rows with the smallest id (a top-k, not a full sort)."""
-    return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
+    """A repeatable preview: the n rows with the smallest id.
+
+    A top-k over the id column alone finds the n-th smallest id (n numbers reach
+    the driver); the rows are then read with ``id <= that value``, a filter the
+    Parquet scan uses to skip every row group whose smallest id is larger, so
+    the full rows of only a few row groups are read.
+    """
+    ids = [r[0] for r in df.select(order_by).where(F.col(order_by).isNotNull())
+           .orderBy(order_by).limit(n).collect()]
+    if len(ids) < n:
+        return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
+    return df.where(F.col(order_by) <= F.lit(ids[-1])).orderBy(order_by).limit(n)
 
 
 def invalid_feature_rows(df: DataFrame, features: Sequence[str] = FEATURES, id_col: str = ID) -> DataFrame:
