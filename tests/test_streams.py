@@ -82,3 +82,26 @@ def test_trained_model_stream_equals_batch(spark, base):
 
 def test_alert_view_matches_fixed_scorer_on_table(spark, base):
     assert fixed_scoring.batch_fraud_alerts(spark, base).count() > 0
+
+
+def test_continuous_start_processes_and_stops(spark, base, batch_alerts, tmp_path):
+    from txnguard.plans import streams as jobs
+    from txnguard.streaming import batches, scorer
+
+    run = str(tmp_path)
+    records = jobs._replay(spark, base, run)
+    q = batches.start_stream(scorer.score_stream(records, run + "/out", coefs=jobs._coefs(spark, base)),
+                             run + "/cp", "1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = rows_of(spark.read.parquet(run + "/out/alerts").select(*ALERT_COLS))
+    assert got == batch_alerts
+
+
+def test_live_topic_needs_a_scorer(spark):
+    from txnguard.plans import streams as jobs
+
+    with pytest.raises(ValueError):
+        jobs.score_live_topic(spark, "localhost:1", "/nonexistent/out", "/nonexistent/cp")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from txnguard.operators import scoring
+from txnguard.operators import training as training_ops
 from txnguard.operators.training import LOGISTIC
 from txnguard.plans.training import saved_model
 from txnguard.sources import topic
@@ -97,3 +98,22 @@ def messages_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out/{landing.TABLE}").select(*landing.TABLE_COLUMNS)
 
 
+
+
+def score_live_topic(spark: SparkSession, servers: str, out_dir: str, checkpoint: str,
+                     model_path: str | None = None, coefficients_dir: str | None = None,
+                     model_id: str = "linear_a", every: str = "10 seconds",
+                     max_offsets_per_trigger: int | None = None):
+    """Score the live transactions topic continuously; returns the running query.
+
+    The scorer is a saved pipeline (``model_path``) loaded once, or a linear
+    scorer from the coefficient table under ``coefficients_dir``. Alerts,
+    rejects and per-batch summaries go under ``out_dir``; progress is kept in
+    ``checkpoint`` so a restart resumes where the last committed batch ended.
+    """
+    if not (model_path or coefficients_dir):
+        raise ValueError("give a saved model path or a folder holding the scorer coefficient table")
+    model = training_ops.load_model(model_path) if model_path else None
+    coefs = None if model_path else _coefs(spark, coefficients_dir, model_id)
+    records = topic.read_topic_stream(spark, servers, max_offsets_per_trigger=max_offsets_per_trigger)
+    return batches.start_stream(scorer.score_stream(records, out_dir, coefs=coefs, model=model), checkpoint, every)

@@ -51,3 +51,8 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, n_batches: int, timeo
     if q.exception():
         raise q.exception()
     return q
+
+
+def start_stream(writer: DataStreamWriter, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
+    """Start a long-running stream with a micro-batch every ``every``; the caller awaits or stops it."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
