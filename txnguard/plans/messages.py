@@ -59,3 +59,17 @@ def late_message_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     topic would be dropped as late by an event-time stream.
     """
     return lateness.lateness_profile(txn_messages(spark, base_dir), 30.0)
+
+
+# Reference SQL (DuckDB) stating what the lateness profile returns; tests compare the job with it.
+
+LATE_MESSAGE_PROFILE_SQL = """
+WITH r AS (
+  SELECT "partition" AS p,
+         (epoch_us(max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+          - epoch_us("timestamp")) / 1e6 AS lag
+  FROM txn_messages)
+SELECT p AS "partition", count(*) AS n_records, count(*) FILTER (WHERE lag > 30) AS n_late,
+       greatest(coalesce(max(lag), 0.0), 0.0) AS max_lag_seconds
+FROM r GROUP BY p"""

@@ -191,3 +191,10 @@ SELECT CAST(floor(Time / 3600) % 24 AS INTEGER) AS hour, count(*) AS n_rows,
        CAST(count(*) FILTER (WHERE Class = 1) AS DOUBLE) / nullif(count(*) FILTER (WHERE Class IN (0, 1)), 0)
          AS fraud_rate
 FROM card_txns WHERE isfinite(Time) GROUP BY 1"""
+
+EXPLORE_TRANSACTIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{'int' if c == LABEL else 'double'}' AS data_type, count({c}) AS count, "
+    f"avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev, "
+    f"min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM card_txns"
+    for c in _STAT_COLUMNS
+)
