@@ -198,3 +198,14 @@ EXPLORE_TRANSACTIONS_SQL = "\nUNION ALL\n".join(
     f"min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM card_txns"
     for c in _STAT_COLUMNS
 )
+
+SCHEMA_REPORT_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                      ELSE lower(data_type) END AS data_type, true AS nullable
+FROM information_schema.columns WHERE table_name = 'card_txns'"""
+
+FEATURE_COLUMN_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name
+FROM information_schema.columns
+WHERE table_name = 'card_txns' AND column_name NOT IN ('txn_id', 'Class', 'weight', 'split')"""
