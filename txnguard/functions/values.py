@@ -40,8 +40,3 @@ def value_state(col: str | Column) -> Column:
         .when(F.abs(c) == F.lit(float("inf")), F.lit("infinite"))
         .otherwise(F.lit("valid"))
     )
-
-
-def has_label(label: str) -> Column:
-    """True for rows whose label is 0 or 1."""
-    return F.col(label).isin(0, 1)

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.functions.values import value_state
 from txnguard.layout import FEATURES, ID, LABEL, NON_FEATURES
 
-_INF = float("inf")
 
 
 def _q(name: str) -> str:
@@ -131,19 +131,9 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: str = ID) -> DataFrame:
 
 def invalid_feature_rows(df: DataFrame, features: Sequence[str] = FEATURES, id_col: str = ID) -> DataFrame:
     """Rows whose features cannot be assembled, with the failing columns and why."""
-    states = F.array(*[F.struct(F.lit(c).alias("name"), _state(c).alias("state")) for c in features])
+    states = F.array(*[F.struct(F.lit(c).alias("name"), value_state(c).alias("state")) for c in features])
     bad = F.filter(states, lambda s: s["state"] != "valid")
     kinds = F.array_distinct(F.transform(bad, lambda s: s["state"]))
     out = df.select(F.col(id_col), bad.alias("_bad"), kinds.alias("_kinds")).where(F.size("_bad") > 0)
     reason = F.when(F.size("_kinds") == 1, F.col("_kinds")[0]).otherwise(F.lit("mixed"))
     return out.select(id_col, F.transform("_bad", lambda s: s["name"]).alias("bad_columns"), reason.alias("reason"))
-
-
-def _state(c: str):
-    x = F.col(c)
-    return (
-        F.when(x.isNull(), F.lit("null"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(F.abs(x) == F.lit(_INF), F.lit("infinite"))
-        .otherwise(F.lit("valid"))
-    )
