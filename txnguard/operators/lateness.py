@@ -55,11 +55,12 @@ def _running_previous_max(batches):
 
 def record_lags(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """partition, offset, timestamp and lag_seconds behind the largest earlier timestamp (null for a first record)."""
-    spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     micros = F.unix_micros(F.col("timestamp"))
-    ranged = (records.select("partition", "offset", micros.alias("_ts"))
-              .repartitionByRange(n, "partition", "offset").sortWithinPartitions("partition", "offset"))
+    rows = records.select("partition", "offset", micros.alias("_ts"))
+    # Without a count, adaptive execution sizes the ranges; coalescing keeps adjacent ranges in order.
+    keys = ["partition", "offset"]
+    ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys)
     local = ranged.mapInPandas(_running_previous_max, _LOCAL_SCHEMA)
     maxima = local.groupBy("_range", "partition").agg(F.max("_ts").alias("_max"))
     earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
