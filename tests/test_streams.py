@@ -105,3 +105,9 @@ def test_live_topic_needs_a_scorer(spark):
 
     with pytest.raises(ValueError):
         jobs.score_live_topic(spark, "localhost:1", "/nonexistent/out", "/nonexistent/cp")
+
+
+def test_batch_cap_bounds_every_batch(spark, base, batch_alerts):
+    rows = streams.stream_batch_summary(spark, base, max_records_per_batch=300).collect()
+    assert len(rows) >= 2 and all(r["total"] <= 300 for r in rows)
+    assert sum(r["total"] for r in rows) == len(batch_alerts)

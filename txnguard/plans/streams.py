@@ -25,11 +25,16 @@ from txnguard.workspace import new_run_dir
 REPLAY_BATCHES = 2
 
 
-def _replay(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
-    """The recorded topic as a stream: one file per task slot per micro-batch, REPLAY_BATCHES batches."""
+def _replay(spark: SparkSession, base_dir: str, run_dir: str, max_records_per_batch: int | None = None) -> DataFrame:
+    """The recorded topic as a stream: one file per task slot per micro-batch, REPLAY_BATCHES batches.
+
+    With ``max_records_per_batch`` every file holds at most that many records and
+    each micro-batch reads one file, so no batch exceeds the cap.
+    """
     slots = spark.sparkContext.defaultParallelism
-    path = topic.record_topic(txn_messages(spark, base_dir), run_dir + "/topic", slots * REPLAY_BATCHES)
-    return topic.read_recorded_stream(spark, path, slots)
+    path = topic.record_topic(txn_messages(spark, base_dir), run_dir + "/topic", slots * REPLAY_BATCHES,
+                              max_records_per_batch)
+    return topic.read_recorded_stream(spark, path, 1 if max_records_per_batch else slots)
 
 
 def _coefs(spark: SparkSession, base_dir: str, model_id: str = "linear_a"):
@@ -67,10 +72,14 @@ def score_stream_trained_model(spark: SparkSession, base_dir: str, kind: str = L
     return _alerts_view(spark, run + "/out").drop("batch_id")
 
 
-def stream_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per micro-batch totals, predicted frauds and predicted normals of the scored stream."""
+def stream_batch_summary(spark: SparkSession, base_dir: str, max_records_per_batch: int | None = None) -> DataFrame:
+    """Per micro-batch totals, predicted frauds and predicted normals of the scored stream.
+
+    ``max_records_per_batch`` bounds the records of every micro-batch.
+    """
     run = new_run_dir(spark, "stream_batch_summary")
-    writer = scorer.score_stream(_replay(spark, base_dir, run), run + "/out", coefs=_coefs(spark, base_dir))
+    records = _replay(spark, base_dir, run, max_records_per_batch)
+    writer = scorer.score_stream(records, run + "/out", coefs=_coefs(spark, base_dir))
     batches.run_to_end(writer, run + "/checkpoint")
     return spark.read.parquet(f"{run}/out/{scorer.SUMMARIES}").select("batch_id", "total", "frauds", "normal")
 

@@ -33,16 +33,20 @@ def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def record_topic(records: DataFrame, path: str, n_files: int) -> str:
-    """Write topic records to ``n_files`` Parquet files, each a range of (partition, offset).
+def record_topic(records: DataFrame, path: str, n_files: int, max_records_per_file: int | None = None) -> str:
+    """Write topic records to about ``n_files`` Parquet files, each a range of (partition, offset).
 
     The folder can then be replayed with :func:`read_recorded_stream`, a few
-    files per micro-batch, in offset order within each topic partition.
+    files per micro-batch, in offset order within each topic partition. With
+    ``max_records_per_file`` no file holds more records, so replaying one file
+    per micro-batch bounds every batch.
     """
-    (records.select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields])
-     .repartitionByRange(n_files, "partition", "offset")
-     .sortWithinPartitions("partition", "offset")
-     .write.parquet(path))
+    writer = (records.select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields])
+              .repartitionByRange(n_files, "partition", "offset")
+              .sortWithinPartitions("partition", "offset").write)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.parquet(path)
     return path
 
 
