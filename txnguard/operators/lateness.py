@@ -27,30 +27,39 @@ _LOCAL_SCHEMA = T.StructType([
 ])
 
 
-def _running_previous_max(batches):
-    """Per sorted range: each record's largest earlier timestamp within the range (null for the first)."""
-    from pyspark import TaskContext
+def _running_previous_max():
+    """Per sorted range: each record's largest earlier timestamp within the range (null for the first).
 
-    part = TaskContext.get().partitionId()
-    carry: dict[int, int] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ts = pdf["_ts"].to_numpy(dtype=np.int64)
-        tp = pdf["partition"].to_numpy()
-        prev = np.full(len(pdf), np.iinfo(np.int64).min, dtype=np.int64)
-        starts = np.flatnonzero(np.r_[True, tp[1:] != tp[:-1]])
-        for lo, hi in zip(starts, [*starts[1:], len(pdf)]):
-            key = int(tp[lo])
-            run = np.maximum.accumulate(ts[lo:hi])
-            before = carry.get(key, np.iinfo(np.int64).min)
-            prev[lo] = before
-            prev[lo + 1:hi] = np.maximum(run[:-1], before)
-            carry[key] = max(before, int(run[-1]))
-        out = pd.DataFrame({"_range": part, "partition": pdf["partition"], "offset": pdf["offset"], "_ts": ts,
-                            "_prev": prev})
-        out["_prev"] = out["_prev"].where(out["_prev"] != np.iinfo(np.int64).min)
-        yield out
+    Built as a closure so that it is shipped to the Python workers by value and
+    needs nothing but NumPy and pandas there.
+    """
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        lowest = np.iinfo(np.int64).min
+        carry: dict[int, int] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ts = pdf["_ts"].to_numpy(dtype=np.int64)
+            tp = pdf["partition"].to_numpy()
+            prev = np.full(len(pdf), lowest, dtype=np.int64)
+            starts = np.flatnonzero(np.r_[True, tp[1:] != tp[:-1]])
+            for lo, hi in zip(starts, [*starts[1:], len(pdf)]):
+                key = int(tp[lo])
+                running = np.maximum.accumulate(ts[lo:hi])
+                before = carry.get(key, lowest)
+                prev[lo] = before
+                prev[lo + 1:hi] = np.maximum(running[:-1], before)
+                carry[key] = max(before, int(running[-1]))
+            out = pd.DataFrame({"_range": part, "partition": pdf["partition"], "offset": pdf["offset"], "_ts": ts,
+                                "_prev": prev})
+            out["_prev"] = out["_prev"].where(out["_prev"] != lowest)
+            yield out
+
+    return run
 
 
 def record_lags(records: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -61,7 +70,7 @@ def record_lags(records: DataFrame, partitions: int | None = None) -> DataFrame:
     keys = ["partition", "offset"]
     ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
     ranged = ranged.sortWithinPartitions(*keys)
-    local = ranged.mapInPandas(_running_previous_max, _LOCAL_SCHEMA)
+    local = ranged.mapInPandas(_running_previous_max(), _LOCAL_SCHEMA)
     maxima = local.groupBy("_range", "partition").agg(F.max("_ts").alias("_max"))
     earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = maxima.select("_range", "partition", F.max("_max").over(earlier).alias("_carry"))
