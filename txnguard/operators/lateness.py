@@ -66,10 +66,10 @@ def record_lags(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """partition, offset, timestamp and lag_seconds behind the largest earlier timestamp (null for a first record)."""
     micros = F.unix_micros(F.col("timestamp"))
     rows = records.select("partition", "offset", micros.alias("_ts"))
-    # Without a count, adaptive execution sizes the ranges; coalescing keeps adjacent ranges in order.
-    keys = ["partition", "offset"]
-    ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
-    ranged = ranged.sortWithinPartitions(*keys)
+    # The per-range scan feeds two branches (range maxima and the per-row join), so the range count is
+    # fixed: an explicit count is never coalesced, and both branches see the same range ids.
+    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, "partition", "offset").sortWithinPartitions("partition", "offset")
     local = ranged.mapInPandas(_running_previous_max(), _LOCAL_SCHEMA)
     maxima = local.groupBy("_range", "partition").agg(F.max("_ts").alias("_max"))
     earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
