@@ -111,3 +111,15 @@ def test_batch_cap_bounds_every_batch(spark, base, batch_alerts):
     rows = streams.stream_batch_summary(spark, base, max_records_per_batch=300).collect()
     assert len(rows) >= 2 and all(r["total"] <= 300 for r in rows)
     assert sum(r["total"] for r in rows) == len(batch_alerts)
+
+
+def test_fail_fast_stops_on_rejects(spark, base, tmp_path):
+    from txnguard.plans import streams as jobs
+    from txnguard.streaming import batches, scorer
+
+    run = str(tmp_path)
+    writer = scorer.score_stream(jobs._replay(spark, base, run), run + "/out", coefs=jobs._coefs(spark, base),
+                                 fail_on_reject=True)
+    with pytest.raises(Exception, match="cannot be scored"):
+        batches.run_to_end(writer, run + "/cp")
+    assert spark.read.parquet(run + "/out/rejects").count() > 0

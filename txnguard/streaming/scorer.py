@@ -62,6 +62,10 @@ def batch_summary(alert_rows: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+class RejectedRecordError(RuntimeError):
+    """Raised by a fail-fast stream scorer on a batch holding unusable records."""
+
+
 @dataclass
 class StreamScorer:
     """foreachBatch callback scoring one micro-batch of topic records into ``out_dir``."""
@@ -69,6 +73,8 @@ class StreamScorer:
     out_dir: str
     coefs: Coefficients | None = None
     model: PipelineModel | None = None
+    #: Stop the stream on the first batch holding a record that cannot be scored, after writing its rejects.
+    fail_on_reject: bool = False
 
     def score(self, decoded: DataFrame) -> DataFrame:
         if self.model is not None:
@@ -80,17 +86,25 @@ class StreamScorer:
         try:
             scored = self.score(messages.accepted(validated)).persist(StorageLevel.MEMORY_AND_DISK)
             write_batch(scored, self.out_dir, ALERTS, batch_id)
-            write_batch(messages.rejected(validated), self.out_dir, REJECTS, batch_id)
+            rejects = messages.rejected(validated)
+            write_batch(rejects, self.out_dir, REJECTS, batch_id)
             write_batch(batch_summary(scored, batch_id), self.out_dir, SUMMARIES, batch_id)
             scored.unpersist()
+            if self.fail_on_reject and not rejects.isEmpty():
+                raise RejectedRecordError(f"batch {batch_id} holds records that cannot be scored; "
+                                          f"see {self.out_dir}/{REJECTS}/batch_id={batch_id}")
         finally:
             validated.unpersist()
 
 
 def score_stream(records: DataFrame, out_dir: str, coefs: Coefficients | None = None,
-                 model: PipelineModel | None = None):
-    """A stream writer that scores topic records batch by batch into ``out_dir``; start it with a checkpoint."""
+                 model: PipelineModel | None = None, fail_on_reject: bool = False):
+    """A stream writer that scores topic records batch by batch into ``out_dir``; start it with a checkpoint.
+
+    Unusable records go to the reject output and the stream carries on, unless
+    ``fail_on_reject`` asks it to stop at the first batch that has any.
+    """
     if (coefs is None) == (model is None):
         raise ValueError("give exactly one of coefs or model")
-    return records.writeStream.foreachBatch(StreamScorer(out_dir, coefs, model))
+    return records.writeStream.foreachBatch(StreamScorer(out_dir, coefs, model, fail_on_reject))
 
