@@ -123,3 +123,16 @@ def test_fail_fast_stops_on_rejects(spark, base, tmp_path):
     with pytest.raises(Exception, match="cannot be scored"):
         batches.run_to_end(writer, run + "/cp")
     assert spark.read.parquet(run + "/out/rejects").count() > 0
+
+
+def test_retried_batch_replaces_its_output(spark, base, tmp_path):
+    from txnguard.plans import streams as jobs
+    from txnguard.streaming.scorer import StreamScorer
+
+    batch = spark.read.parquet(f"{base}/txn_messages.parquet")
+    callback = StreamScorer(str(tmp_path), coefs=jobs._coefs(spark, base))
+    callback(batch, 0)
+    first = spark.read.parquet(str(tmp_path / "alerts")).count()
+    callback(batch, 0)
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == first
+    assert spark.read.parquet(str(tmp_path / "summaries")).count() == 1
