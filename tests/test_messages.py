@@ -121,15 +121,12 @@ SMALL_CASES = [
 
 
 def test_small_payloads(spark):
-    from txnguard.functions.payload import decode_payload
-
-    rows = [(i, 0, None, s.encode() if s is not None else None) for i, (s, *_) in enumerate(SMALL_CASES)]
-    df = spark.createDataFrame(rows, "offset int, partition int, key binary, value binary")
-    out = df.select("offset", decode_payload("CAST(value AS STRING)", ["a"]).alias("d")).select(
-        "offset", "d.reason", "d.a", "d.Class").collect()
+    rows = [(i, 0, None, s.encode() if s is not None else None, None) for i, (s, *_) in enumerate(SMALL_CASES)]
+    df = spark.createDataFrame(rows, "offset int, partition int, key binary, value binary, timestamp timestamp")
+    out = messages.validate_records(df, ["a"]).collect()
     got = {r["offset"]: (r["reason"], r["a"], r["Class"]) for r in out}
     for i, (_, reason, a, y) in enumerate(SMALL_CASES):
-        g_reason, g_a, _ = got[i]
+        g_reason, g_a, g_y = got[i]
         assert g_reason == reason, SMALL_CASES[i]
         if reason is None:
             assert g_a == a
@@ -188,3 +185,26 @@ def test_lateness_matches_running_max(spark, topic, partitions):
         lags = [v for (q, _), v in want.items() if q == p]
         assert r["n_records"] == len(lags)
         assert r["n_late"] == sum(1 for v in lags if v is not None and v > 30)
+
+
+def test_decoding_without_partial_parse_results(spark):
+    base = data_dir("odd")
+    records = pq.read_table(f"{base}/txn_messages.parquet").to_pylist()
+    key = "spark.sql.json.enablePartialResults"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        got = {(r["partition"], r["offset"]): r for r in
+               messages.validate_records(spark.read.parquet(f"{base}/txn_messages.parquet")).collect()}
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+    for rec in records:
+        row = got[(rec["partition"], rec["offset"])]
+        reason, obj = brute_force(rec["value"])
+        assert row["reason"] == reason
+        if obj is not None:
+            assert [row[f] for f in FEATURES] == [float(obj[f]) for f in FEATURES]
+            assert row["Class"] == as_int(obj.get("Class"), 32)

@@ -8,19 +8,15 @@ literal from a decimal one. A record is accepted when Time, V1..V28 and Amount
 ignored. Rejected records get the first reason that applies, in this order:
 null_value, not_json, not_object, missing_field, bad_type, not_finite.
 
-The decoder is one SQL expression. The parsed value and each field's type and
-number are bound to lambda variables, so every payload is parsed once and each
-field is looked up once, even where the optimizer copies the expression into a
-pushed-down filter.
+The decoder is three lists of SQL expressions (parse, per-field type and number,
+outcome) applied as successive projections by
+:func:`txnguard.operators.messages.validate_records`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from txnguard.layout import FEATURES, ID, LABEL
 
 ACCEPTED = "accepted"
@@ -30,42 +26,96 @@ _NUMBER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
-def _kind(var: str, name: str) -> str:
-    return f"schema_of_variant(variant_get({var}, '$.{name}', 'variant'))"
+_OPTS = "map('allowNonNumericNumbers', 'true')"
 
 
-def decode_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
-    """SQL text of struct(reason, txn_id, features..., Class) decoded from the payload text ``text_sql``."""
-    fields = [*features]
-    per_field = ", ".join(
-        f"'k{i}', {_kind('v', f)}, 'n{i}', try_variant_get(v, '$.{f}', 'double')"
-        for i, f in enumerate(fields)
-    )
-    per_field += (f", 'kid', {_kind('v', ID)}, 'kl', {_kind('v', LABEL)}, 'obj', "
-                  f"startswith(schema_of_variant(v), 'OBJECT')")
+def parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
+    """The payload parsed into a struct of only the fields a transaction needs, each a VARIANT.
 
-    def any_of(parts: list[str]) -> str:
-        return "(" + " OR ".join(parts) + ")"
+    Large unknown fields (memos) are skipped rather than materialised.
+    """
+    struct_type = ", ".join(f"`{f}`: VARIANT" for f in [*features, LABEL, ID])
+    return f"from_json({text_sql}, 'struct<{struct_type}>', {_OPTS})"
 
-    missing = any_of([f"(f.k{i} IS NULL OR f.k{i} = 'VOID')" for i in range(len(fields))])
-    bad_type = any_of([f"NOT (f.k{i} IN {_NUMBER_TYPES} OR startswith(f.k{i}, 'DECIMAL'))" for i in range(len(fields))])
-    not_finite = any_of([f"NOT coalesce(abs(f.n{i}) < CAST('Infinity' AS DOUBLE), false)" for i in range(len(fields))])
-    reason = (
-        f"CASE WHEN ({text_sql}) IS NULL THEN 'null_value' WHEN v IS NULL THEN 'not_json' "
-        f"WHEN NOT f.obj THEN 'not_object' WHEN {missing} THEN 'missing_field' "
-        f"WHEN {bad_type} THEN 'bad_type' WHEN {not_finite} THEN 'not_finite' END"
-    )
-    values = ", ".join(f"'{f}', f.n{i}" for i, f in enumerate(fields))
-    out = (
-        f"named_struct('reason', {reason}, "
-        f"'{ID}', CASE WHEN f.kid IN {_INTEGER_TYPES} THEN try_variant_get(v, '$.{ID}', 'bigint') END, "
-        f"{values}, "
-        f"'{LABEL}', CASE WHEN f.kl IN {_INTEGER_TYPES} THEN try_variant_get(v, '$.{LABEL}', 'int') END)"
+
+def shape_sql(text_sql: str) -> str:
+    """'object', 'null_value', 'not_json' or 'not_object' for the payload text.
+
+    A valid object is recognised from its top-level keys; only when that fails
+    (not JSON, not an object, or NaN/Infinity literals, which the key reader
+    rejects) is the whole payload parsed as a VARIANT to tell the cases apart.
+    """
+    whole = f"from_json({text_sql}, 'variant', {_OPTS})"
+    return (
+        f"CASE WHEN ({text_sql}) IS NULL THEN 'null_value' "
+        f"WHEN json_object_keys({text_sql}) IS NOT NULL THEN 'object' "
+        f"WHEN {whole} IS NULL THEN 'not_json' "
+        f"WHEN startswith(schema_of_variant({whole}), 'OBJECT') THEN 'object' ELSE 'not_object' END"
     )
-    parse = f"from_json({text_sql}, 'variant', map('allowNonNumericNumbers', 'true'))"
-    return f"transform(array({parse}), v -> transform(array(named_struct({per_field})), f -> {out})[0])[0]"
 
 
-def decode_payload(text_sql: str = "CAST(value AS STRING)", features: Sequence[str] = FEATURES) -> Column:
-    """struct(reason, txn_id, features..., Class) of each record's payload; reason is null when accepted."""
-    return F.expr(decode_sql(text_sql, features))
+def typed_parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
+    """The payload parsed into typed fields: features as doubles, Class as int, txn_id as bigint.
+
+    This is the fast path. A JSON number becomes its exact double; an integer
+    literal outside the field's range, a quoted string, a boolean or a nested
+    value gives null; a NaN or Infinity literal (or the quoted words) gives a
+    non-finite double. So when every feature comes out non-null and finite, all
+    of them were finite JSON numbers and the typed fields are the decoded record.
+    """
+    struct_type = ", ".join([f"`{f}`: DOUBLE" for f in features] + [f"`{LABEL}`: INT", f"`{ID}`: BIGINT"])
+    return f"from_json({text_sql}, 'struct<{struct_type}>', {_OPTS})"
+
+
+def all_numbers_sql(typed: str, features: Sequence[str] = FEATURES) -> str:
+    """True when every feature of the typed parse is a finite double."""
+    return " AND ".join(f"coalesce(abs({typed}.`{f}`) < CAST('Infinity' AS DOUBLE), false)" for f in features)
+
+
+def _null_fields(features: Sequence[str]) -> str:
+    return ", ".join([f"'{ID}', CAST(NULL AS BIGINT)"] + [f"'{f}', CAST(NULL AS DOUBLE)" for f in features]
+                     + [f"'{LABEL}', CAST(NULL AS INT)"])
+
+
+def variant_decode_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
+    """struct(reason, txn_id, features..., Class) of a JSON object, read through VARIANT field types.
+
+    The slow path, for objects whose typed parse did not give 30 finite numbers:
+    the JSON type of each field tells an absent or null feature from a quoted
+    string, a boolean or a nested value, and a NaN or Infinity number from a
+    finite one. The parse is bound to a lambda variable so it happens once.
+    """
+    n = len(features)
+    kinds = [f"schema_of_variant(s.`{f}`)" for f in features]
+    numbers = [f"try_variant_get(s.`{f}`, '$', 'double')" for f in features]
+    per_field = ", ".join(f"'k{i}', {k}, 'n{i}', {v}" for i, (k, v) in enumerate(zip(kinds, numbers)))
+    per_field += f", 'kid', schema_of_variant(s.`{ID}`), 'kl', schema_of_variant(s.`{LABEL}`)"
+
+    def any_of(parts: list[str]) -> str:
+        return "(" + " OR ".join(parts) + ")"
+
+    missing = any_of([f"(f.k{i} IS NULL OR f.k{i} = 'VOID')" for i in range(n)])
+    bad_type = any_of([f"NOT (f.k{i} IN {_NUMBER_TYPES} OR startswith(f.k{i}, 'DECIMAL'))" for i in range(n)])
+    not_finite = any_of([f"NOT coalesce(abs(f.n{i}) < CAST('Infinity' AS DOUBLE), false)" for i in range(n)])
+    reason = (f"CASE WHEN {missing} THEN 'missing_field' WHEN {bad_type} THEN 'bad_type' "
+              f"WHEN {not_finite} THEN 'not_finite' END")
+    values = ", ".join(f"'{f}', f.n{i}" for i, f in enumerate(features))
+    out = (f"named_struct('reason', {reason}, "
+           f"'{ID}', CASE WHEN f.kid IN {_INTEGER_TYPES} THEN try_variant_get(s.`{ID}`, '$', 'bigint') END, "
+           f"{values}, "
+           f"'{LABEL}', CASE WHEN f.kl IN {_INTEGER_TYPES} THEN try_variant_get(s.`{LABEL}`, '$', 'int') END)")
+    return (f"transform(array({parse_sql(text_sql, features)}), s -> "
+            f"transform(array(named_struct({per_field})), f -> {out})[0])[0]")
+
+
+def outcome_sql(text_sql: str, typed: str, shape: str, features: Sequence[str] = FEATURES) -> str:
+    """struct(reason, txn_id, features..., Class) from the shape and the typed parse.
+
+    Not an object: the shape is the reason. Thirty finite numbers: accepted, with
+    the typed values. Otherwise the slow path decides.
+    """
+    fast = ", ".join([f"'{ID}', {typed}.`{ID}`"] + [f"'{f}', {typed}.`{f}`" for f in features]
+                     + [f"'{LABEL}', {typed}.`{LABEL}`"])
+    return (f"CASE WHEN {shape} != 'object' THEN named_struct('reason', {shape}, {_null_fields(features)}) "
+            f"WHEN {all_numbers_sql(typed, features)} THEN named_struct('reason', CAST(NULL AS STRING), {fast}) "
+            f"ELSE {variant_decode_sql(text_sql, features)} END")

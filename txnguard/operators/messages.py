@@ -7,23 +7,35 @@ aggregation, with no Python in the per-record path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.functions.payload import ACCEPTED, decode_payload
+from txnguard.functions import payload
+from txnguard.functions.payload import ACCEPTED
 from txnguard.layout import FEATURES, ID, LABEL
 
 DECODED_COLUMNS = ["partition", "offset", "key", "timestamp", ID, *FEATURES, LABEL]
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Every record with raw_text, reason (null when accepted) and its decoded fields."""
-    text = F.col("value").cast("string")
-    staged = records.select(
-        "partition", "offset", F.col("key").cast("string").alias("key"), "timestamp", "value",
-        text.alias("raw_text"), decode_payload("CAST(value AS STRING)").alias("_d"),
+def validate_records(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Every record with raw_text, reason (null when accepted) and its decoded fields.
+
+    The payload is parsed once into typed fields and its shape is read from its
+    top-level keys; the outcome is decided in the next projection. Both columns
+    are used more than once there, so the optimizer keeps the projections apart
+    instead of repeating a parse. Only records whose features are not all finite
+    numbers take the slower VARIANT path.
+    """
+    base = ["partition", "offset", "key", "timestamp", "value", "raw_text"]
+    text = "CAST(value AS STRING)"
+    staged = records.selectExpr(
+        "partition", "offset", "CAST(key AS STRING) AS key", "timestamp", "value", f"{text} AS raw_text",
+        f"{payload.typed_parse_sql(text, features)} AS _d", f"{payload.shape_sql(text)} AS _shape",
     )
-    return staged.select("partition", "offset", "key", "timestamp", "value", "raw_text", "_d.*")
+    decided = staged.selectExpr(*base, f"{payload.outcome_sql('raw_text', '_d', '_shape', features)} AS _o")
+    return decided.selectExpr(*base, "_o.*")
 
 
 def _keep(validated: DataFrame, condition) -> DataFrame:
