@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from txnguard.layout import FEATURES, ID, LABEL
@@ -25,10 +26,14 @@ class Lander:
     out_dir: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        validated = messages.validate_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        validated = (messages.validate_records(batch).drop("value")
+                     .withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            write_batch(messages.accepted(validated).select(*TABLE_COLUMNS), self.out_dir, TABLE, batch_id)
-            write_batch(messages.rejected(validated), self.out_dir, REJECTS, batch_id)
+            ok = F.col("reason").isNull()
+            write_batch(validated.where(ok).select(*TABLE_COLUMNS), self.out_dir, TABLE, batch_id)
+            write_batch(validated.where(~ok).select("partition", "offset", "raw_text", "reason"),
+                        self.out_dir, REJECTS, batch_id)
         finally:
             validated.unpersist()
 

@@ -82,11 +82,16 @@ class StreamScorer:
         return linear_alerts(decoded, self.coefs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        validated = messages.validate_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Keep the raw text only where it is needed (rejects), so the persisted batch stays small;
+        # filters on the persisted batch cannot reach back into the decoding.
+        validated = (messages.validate_records(batch).drop("value")
+                     .withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            scored = self.score(messages.accepted(validated)).persist(StorageLevel.MEMORY_AND_DISK)
+            accepted = validated.where(F.col("reason").isNull())
+            scored = self.score(accepted).persist(StorageLevel.MEMORY_AND_DISK)
             write_batch(scored, self.out_dir, ALERTS, batch_id)
-            rejects = messages.rejected(validated)
+            rejects = validated.where(F.col("reason").isNotNull()).select("partition", "offset", "raw_text", "reason")
             write_batch(rejects, self.out_dir, REJECTS, batch_id)
             write_batch(batch_summary(scored, batch_id), self.out_dir, SUMMARIES, batch_id)
             scored.unpersist()
