@@ -97,22 +97,23 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     deviations all come from a single aggregation over the table.
     """
     df = card_txns(spark, base_dir)
-    valid, side = all_finite_sql(FEATURES), split_side_sql(ID)
-    audit = df.selectExpr(
+    # Validity and side are computed once per row here and read by every aggregate and by the output.
+    flagged = df.selectExpr("*", f"{all_finite_sql(FEATURES)} AS _valid", f"{split_side_sql(ID)} AS _side")
+    audit = flagged.selectExpr(
         *[f"count_if(`{c}` IS NULL) AS `null_{c}`" for c in df.columns],
-        f"count_if(NOT ({valid})) AS n_invalid",
-        f"count_if(({valid}) AND {side} = 'train') AS n_train",
-        f"count_if(({valid}) AND {side} = 'test') AS n_test",
-        f"count_if({valid}) AS n_valid",
-        *[f"stddev_samp(CASE WHEN {valid} THEN `{c}` END) AS _sd_{i}" for i, c in enumerate(FEATURES)],
+        "count_if(NOT _valid) AS n_invalid",
+        "count_if(_valid AND _side = 'train') AS n_train",
+        "count_if(_valid AND _side = 'test') AS n_test",
+        "count_if(_valid) AS n_valid",
+        *[f"stddev_samp(CASE WHEN _valid THEN `{c}` END) AS _sd_{i}" for i, c in enumerate(FEATURES)],
     ).first()
     log.info("null audit: %s", {c: audit[f"null_{c}"] for c in df.columns})
     log.info("invalid rows left out: %d; train rows: %d; test rows: %d",
              audit["n_invalid"], audit["n_train"], audit["n_test"])
     dev = features.Deviations(tuple(FEATURES), tuple(audit[f"_sd_{i}"] for i in range(len(FEATURES))),
                               audit["n_valid"])
-    return df.where(all_finite(FEATURES)).select(ID, features.scaled_array(dev).alias("features_scaled"), LABEL,
-                                                 split_side(ID).alias("split"))
+    return flagged.where("_valid").select(ID, features.scaled_array(dev).alias("features_scaled"), LABEL,
+                                          F.col("_side").alias("split"))
 
 
 
