@@ -208,3 +208,20 @@ def test_decoding_without_partial_parse_results(spark):
         if obj is not None:
             assert [row[f] for f in FEATURES] == [float(obj[f]) for f in FEATURES]
             assert row["Class"] == as_int(obj.get("Class"), 32)
+
+
+def test_alert_rate_by_terminal(spark, topic):
+    base, records = topic
+    coefs = {r["term"]: r["coef"] for r in pq.read_table(f"{base}/scorer_coefs.parquet").to_pylist()
+             if r["model_id"] == "linear_a"}
+    want = defaultdict(lambda: [0, 0])
+    for rec in records:
+        reason, obj = brute_force(rec["value"])
+        if reason is not None:
+            continue
+        m = coefs.get("intercept", 0.0) + sum(coefs[f] * float(obj[f]) for f in FEATURES if f in coefs)
+        key = rec["key"].decode("utf-8") if rec["key"] is not None else None
+        want[key][0] += 1
+        want[key][1] += 1 if m > 0 else 0
+    got = {r["key"]: [r["n_records"], r["n_alerts"]] for r in message_jobs.alert_rate_by_terminal(spark, base).collect()}
+    assert got == dict(want)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnguard.functions.alerts import prediction_from_margin
 from txnguard.functions.values import is_finite
 from txnguard.layout import FEATURES, ID, LABEL
-from txnguard.operators import lateness, messages
+from txnguard.operators import lateness, messages, scoring
 from txnguard.operators.partitioning import spread
 from txnguard.sources import topic
-from txnguard.sources.tables import card_txns, txn_messages
+from txnguard.sources.tables import card_txns, scorer_coefs, txn_messages
 from txnguard.workspace import new_run_dir
 
 
@@ -73,3 +74,16 @@ WITH r AS (
 SELECT p AS "partition", count(*) AS n_records, count(*) FILTER (WHERE lag > 30) AS n_late,
        greatest(coalesce(max(lag), 0.0), 0.0) AS max_lag_seconds
 FROM r GROUP BY p"""
+
+
+def alert_rate_by_terminal(spark: SparkSession, base_dir: str, model_id: str = "linear_a") -> DataFrame:
+    """Per accepting terminal (message key; keyless records as one group): accepted records, predicted frauds
+    and the alert rate under the saved linear scorer.
+
+    Counts combine map-side, so the busiest terminal costs one row per map task in the shuffle.
+    """
+    coefs = scoring.load_coefficients(scorer_coefs(spark, base_dir), [model_id])[model_id]
+    decoded = messages.decode_messages(spread(txn_messages(spark, base_dir)))
+    pred = prediction_from_margin(scoring.margin(coefs))
+    counts = decoded.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(pred == 1).alias("n_alerts"))
+    return counts.select("key", "n_records", "n_alerts", (F.col("n_alerts") / F.col("n_records")).alias("alert_rate"))
