@@ -27,6 +27,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 #: Documents of a block on average.
 BLOCK_ROWS = 20_000
+#: Share of a block's words that makes a document a large one.
+LARGE = 0.001
 #: Probabilities as near to 0 or 1 as this are settled.
 SETTLED = 1e-9
 
@@ -51,38 +53,59 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     return levelled.withColumn("target", F.when(F.col("open"), shared["level"] * F.col("weight")).otherwise(F.col("most"))).select("source", "source_size", "target")
 
 
+def _moved(chances: np.ndarray, step: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Chances moved along a step, forwards or backwards, until one of them is 0 or 1; on average they stay."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        up = np.where(step > 0, (1 - chances) / step, np.where(step < 0, -chances / step, np.inf)).min()
+        down = np.where(step > 0, chances / step, np.where(step < 0, (chances - 1) / step, np.inf)).min()
+    return np.clip(chances + (up if draw.random() * (up + down) < down else -down) * step, 0, 1)
+
+
 def flight(chances: np.ndarray, balance: np.ndarray, draw: np.random.Generator) -> np.ndarray:
     """Move chances to 0 or 1 while both totals of ``balance`` (2, n), weighted by them, stay the same.
 
-    Two chances at most are left between 0 and 1, or one where the totals are in proportion.
+    Documents that hold much of the second total are settled first, while all others can make up for them. Then
+    three chances at a time are moved. Two at most are left between 0 and 1.
     """
     chances = chances.copy()
-    waiting = deque(k for k in np.argsort(-balance[1], kind="stable").tolist() if SETTLED < chances[k] < 1 - SETTLED)
-    # the two largest trade places while the smallest makes up their difference, so large ones are settled early
-    large: list[int] = []
-    small: list[int] = []
+    largest_first = np.argsort(-balance[1], kind="stable")
+    for k in largest_first:
+        while SETTLED < chances[k] < 1 - SETTLED:
+            others = np.flatnonzero((chances > SETTLED) & (chances < 1 - SETTLED))
+            totals = balance[:, others]
+            if len(others) < 4 or balance[1, k] < LARGE * totals[1].sum():
+                break
+            step = (others == k) - totals.T @ (np.linalg.pinv(totals @ totals.T) @ balance[:, k])
+            step[np.abs(step) < SETTLED * np.abs(step).max()] = 0
+            chances[others] = _moved(chances[others], step, draw)
+        else:
+            continue
+        break
+
+    # plain numbers, as there are only three at a time
+    left = chances.tolist()
+    rows, words = balance.tolist()
+    waiting = deque(k for k in largest_first.tolist() if SETTLED < left[k] < 1 - SETTLED)
+    held: list[int] = []
     while True:
-        while len(large) < 2 and waiting:
-            large.append(waiting.popleft())
-        if not small and waiting:
-            small.append(waiting.pop())
-        held = large + small
+        while len(held) < 3 and waiting:
+            held.append(waiting.popleft() if len(held) < 2 else waiting.pop())
         if len(held) < 2:
             break
-        first, second = ([float(row[k]) for k in held] for row in balance)
-        if len(held) == 3:
-            step = [first[1] * second[2] - first[2] * second[1], first[2] * second[0] - first[0] * second[2], first[0] * second[1] - first[1] * second[0]]
+        a, b, c = (held + held[:1])[:3]
+        step = [rows[b] * words[c] - rows[c] * words[b], rows[c] * words[a] - rows[a] * words[c], rows[a] * words[b] - rows[b] * words[a]]
         if len(held) == 2 or not any(step):
-            if first[0] * second[1] != first[1] * second[0]:
+            if rows[a] * words[b] != rows[b] * words[a]:
                 break
-            step = [first[1], -first[0], 0.0][: len(held)]
-        up = min((1 - chances[k]) / s if s > 0 else chances[k] / -s for k, s in zip(held, step) if s)
-        down = min(chances[k] / s if s > 0 else (1 - chances[k]) / -s for k, s in zip(held, step) if s)
-        move = up if draw.random() * (up + down) < down else -down
-        for k, s in zip(held, step):
-            chances[k] = min(1.0, max(0.0, chances[k] + move * s))
-        large, small = ([k for k in some if SETTLED < chances[k] < 1 - SETTLED] for some in (large, small))
-    return chances
+            step = [rows[b], -rows[a]]
+        moves = [(k, s) for k, s in zip(held, step) if s]
+        up = min((1 - left[k]) / s if s > 0 else -left[k] / s for k, s in moves)
+        down = min(left[k] / s if s > 0 else (left[k] - 1) / s for k, s in moves)
+        by = up if draw.random() * (up + down) < down else -down
+        for k, s in moves:
+            left[k] = min(1.0, max(0.0, left[k] + by * s))
+        held = [k for k in held if SETTLED < left[k] < 1 - SETTLED]
+    return np.array(left)
 
 
 def _drawn(seed: int):
