@@ -105,7 +105,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, sl
     """
     docs = docs.drop("log_perplexity", "good")
     trusted_ids = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
-    trusted = docs.join(trusted_ids, docs[id_col] == F.col("_trusted"), "left_semi")
+    # the ids grow with the corpus, so they are never broadcast
+    trusted = docs.join(trusted_ids.hint("merge"), docs[id_col] == F.col("_trusted"), "left_semi")
     model = train(trusted, text_col)
     scored = with_log_perplexity(docs, model, text_col)
     judged = scored.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), "log_perplexity")
