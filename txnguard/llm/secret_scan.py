@@ -9,6 +9,7 @@ ASCII alphabet, passes through the driver.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ IDENTIFIER = r"[A-Za-z][A-Za-z_-]{11,}"
 #: Least mean log-likelihood ratio per character of a random string, in nats.
 RANDOM_ABOVE = 1.0
 
+#: Pairs after each character that the frequencies of single characters stand for.
+PRIOR = 5.0
+
 _ASCII = 128
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -48,18 +52,21 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of random over ordinary for each pair of ASCII characters.
 
-    ``samples`` holds ``token`` and ``random``. Pairs are counted over all samples, and each count is
-    raised by one, so pairs that were never seen, or no samples at all, favour neither model much.
+    ``samples`` holds ``token`` and ``random``. Pairs are counted over all samples; what follows a character that is
+    rare in them is drawn towards the frequencies of single characters. Without samples all ratios are 0.
     """
     pair = F.explode(F.regexp_extract_all("token", F.lit(r"(?=([\x00-\x7F]{2}))"), F.lit(1)))
     pairs = samples.where("random is not null").select("random", pair.alias("pair")).groupBy("random", "pair").count().collect()
     seen = {(r["random"], ord(r["pair"][0]), ord(r["pair"][1])): r["count"] for r in pairs}
-    totals: dict[tuple[bool, int], int] = {}
-    for (random, first, _), n in seen.items():
-        totals[random, first] = totals.get((random, first), 0) + n
+    after, single, all_pairs = Counter(), Counter(), Counter()
+    for (random, first, second), n in seen.items():
+        after[random, first] += n
+        single[random, second] += n
+        all_pairs[random] += n
 
     def log_probability(random: bool, a: int, b: int) -> float:
-        return math.log((seen.get((random, a, b), 0) + 1) / (totals.get((random, a), 0) + _ASCII))
+        alone = (single[random, b] + 1) / (all_pairs[random] + _ASCII)
+        return math.log((seen.get((random, a, b), 0) + PRIOR * alone) / (after[random, a] + PRIOR))
 
     return [log_probability(True, a, b) - log_probability(False, a, b) for a in range(_ASCII) for b in range(_ASCII)]
 
@@ -99,7 +106,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
     patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
     fits = {
         "assign": lambda match: F.length(F.regexp_extract(match, ASSIGN, 2)) >= 6,
-        "random": lambda match: mean_ratio(match, ratios) > RANDOM_ABOVE,
+        "random": lambda match: match.rlike("[A-Za-z]") & (mean_ratio(match, ratios) > RANDOM_ABOVE),
     }
     out = docs.drop("secrets")
     kept = out.columns
