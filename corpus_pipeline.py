@@ -37,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with the piece ids of their texts, and whether decoding them gives the text back."""
-    model = vocabulary()
-    encoded = docs.withColumn("piece_ids", pieces.encode(spark, model, F.col("text")))
-    return encoded.withColumn("lossless", pieces.decode(spark, model, F.col("piece_ids")).eqNullSafe(F.col("text")))
+    encoded = docs.withColumn("encoded", pieces.encode_checked(spark, vocabulary(), F.col("text")))
+    return encoded.select(*docs.columns, "encoded.*")
 
 
 STAGES = [

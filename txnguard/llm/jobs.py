@@ -73,11 +73,8 @@ def vocabulary(folder: str | None = None) -> pieces.Vocabulary:
 
 def encode_corpus(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    model = vocabulary(tokenizer_dir)
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("piece_ids", pieces.encode(spark, model, F.col("text")))
-    lossless = pieces.decode(spark, model, F.col("piece_ids")).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "piece_ids", lossless.alias("lossless"))
+    docs = read_table(spark, base_dir, "documents")
+    return docs.select("doc_id", pieces.encode_checked(spark, vocabulary(tokenizer_dir), F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
 
 def count_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Scores are whole multiples of 1 / UNIT, so that sums are exact and ties are real ties.
 UNIT = 1 << 16
 #: Parts of texts that a Python worker remembers, up to twice as many, and the longest it does.
-REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 100_000, 40
 
 _PARTS = re.compile(" ( *[^ ]*)")
 
@@ -178,6 +178,26 @@ def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     return encoded(text)
 
 
+def encode_checked(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
+    """``piece_ids`` as :func:`encode` gives them, and ``lossless``: whether decoding them gives the text back.
+
+    Both run in one Python worker, which saves a copy of the vocabulary and of the ids in each task.
+    """
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            ids, lossless = [], []
+            for t in batch:
+                own = None if t is None else shared.value.encode(t)
+                lossless.append(own is None or shared.value.decode(own) == t)
+                ids.append(own if own is None else np.array(own, np.int32))
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": lossless})
+
+    return checked(text)
+
+
 def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
     """The texts that :func:`encode` was given."""
     shared = spark.sparkContext.broadcast(vocabulary)

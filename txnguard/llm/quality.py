@@ -19,6 +19,8 @@ from txnguard.llm.tables import text_or_empty
 
 #: Classes of characters: ASCII as it is, all others by code point modulo 64.
 CLASSES = 192
+#: Characters that a task turns into trigrams at a time.
+SLICE = 1 << 20
 #: Log-perplexity of ordinary prose in nats a character, and how many characters of it are added to each text:
 #: a few characters alone say little about a text's quality.
 TYPICAL = 2.0
@@ -37,11 +39,19 @@ def _trigrams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[within], np.cumsum(lengths) - lengths
 
 
+def _slices(texts: pd.Series) -> Iterator[tuple[np.ndarray, pd.Series]]:
+    """Places and texts of those that aren't empty, about :data:`SLICE` characters at a time."""
+    full = np.flatnonzero((texts != "").to_numpy())
+    slices = np.cumsum([len(texts.iloc[k]) for k in full]) // SLICE
+    for places in np.split(full, np.flatnonzero(np.diff(slices)) + 1):
+        if len(places):
+            yield places, texts.iloc[places]
+
+
 def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(CLASSES**3, np.int64)
     for frame in frames:
-        texts = frame["text"][frame["text"] != ""]
-        if len(texts):
+        for _, texts in _slices(frame["text"]):
             codes, counts = np.unique(_trigrams(texts)[0], return_counts=True)
             total[codes] += counts
     codes = np.flatnonzero(total)
@@ -78,10 +88,9 @@ def log_likelihood(docs: DataFrame, model: np.ndarray, text: Column) -> Column:
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         sums = np.zeros(len(texts))
-        full = (texts != "").to_numpy()
-        if full.any():
-            trigrams, starts = _trigrams(texts[full])
-            sums[full] = np.add.reduceat(table.value[trigrams].astype(np.float64), starts)
+        for places, some in _slices(texts):
+            trigrams, starts = _trigrams(some)
+            sums[places] = np.add.reduceat(table.value[trigrams].astype(np.float64), starts)
         return pd.Series(sums)
 
     return scored(text_or_empty(text))
