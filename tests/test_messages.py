@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from txnguard.layout import FEATURES, TOPIC_RECORD_SCHEMA
@@ -225,3 +226,33 @@ def test_alert_rate_by_terminal(spark, topic):
         want[key][1] += 1 if m > 0 else 0
     got = {r["key"]: [r["n_records"], r["n_alerts"]] for r in message_jobs.alert_rate_by_terminal(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    """Payloads made up to break the rule that a value is the UTF-8 text of one JSON object."""
+    good = json.dumps({f: 1.5 for f in FEATURES})
+    missing = '{"Time": 1}'
+    payloads = [good, good + " junk", good + good, good + "," + good, good + "],[" + good, good.replace('"', "'"), good + "]", "", "[" + good + "]", "3",
+                missing, missing + " junk", missing + "],[" + missing, '{"note": "a\tb"}', good.replace("1.5", "NaN", 1)]
+    values = [p.encode() for p in payloads] + [good.replace("}", ', "memo": "').encode() + b'\xff"}', missing.replace("}", ', "memo": "').encode() + b'\xff"}']
+    rows = [(None, v, "transactions", 0, i, None, 0) for i, v in enumerate(values)]
+    got = messages.validate_records(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).orderBy("offset").collect()
+    for value, row in zip(values, got):
+        assert row["reason"] == brute_force(value)[0], value
+
+
+def test_large_amounts_keep_their_alerts(spark):
+    from txnguard.functions import alerts
+
+    rows = spark.createDataFrame([(1e30, 1e20), (5.0, 2.5)], "t double, a double")
+    got = rows.select(alerts.amount_2dp("a"), alerts.alert_message("t", "a", F.lit(1), F.lit(0.75))).collect()
+    assert got[0][0] is None and "Amount=1.0E20" in got[0][1] and "Amount=2.50" in got[1][1]
+
+
+def test_lateness_does_not_depend_on_exchange_reuse(spark, topic):
+    table = message_jobs.late_message_profile(spark, topic[0]).collect()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(message_jobs.late_message_profile(spark, topic[0]).collect()) == sorted(table)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")

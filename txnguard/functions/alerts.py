@@ -40,7 +40,8 @@ def alert_type(prediction: str | Column) -> Column:
 
 
 def amount_2dp(amount: str | Column) -> Column:
-    return _c(amount).cast("decimal(18,2)")
+    """The amount with two decimals; null when it has more than 16 digits before them."""
+    return _c(amount).try_cast("decimal(18,2)")
 
 
 def confidence_4dp(confidence: str | Column) -> Column:
@@ -52,10 +53,9 @@ def alert_message(time: str | Column, amount: str | Column, prediction: str | Co
 
     'FRAUD ALERT! Transaction at time T, Amount=A, Prediction=1, Confidence=C' for
     fraud and 'Normal Transaction at time T, Amount=A, Prediction=0, Confidence=C'
-    otherwise; T and A with two decimals, C with four.
+    otherwise; T and A with two decimals, C with four. A number too large for that is shown as it is.
     """
-    t = _c(time).cast("decimal(20,2)").cast("string")
-    a = _c(amount).cast("decimal(20,2)").cast("string")
+    t, a = (F.coalesce(_c(n).try_cast("decimal(20,2)").cast("string"), _c(n).cast("string")) for n in (time, amount))
     c = _c(confidence).cast("decimal(5,4)").cast("string")
     pred = _c(prediction).cast("int")
     body = F.concat(F.lit("Transaction at time "), t, F.lit(", Amount="), a,

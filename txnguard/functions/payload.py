@@ -1,12 +1,9 @@
 """Validation and decoding of JSON transaction payloads, inside the JVM.
 
-Each payload is parsed once into a VARIANT (NaN and Infinity literals read as
-numbers). The variant keeps each field's JSON type, which tells an absent or
-null feature from a quoted string, a boolean or a nested value, and an integer
-literal from a decimal one. A record is accepted when Time, V1..V28 and Amount
-(exact, case-sensitive names) are all finite JSON numbers; other fields are
-ignored. Rejected records get the first reason that applies, in this order:
-null_value, not_json, not_object, missing_field, bad_type, not_finite.
+Each payload is parsed once into typed fields; when Time, V1..V28 and Amount (exact, case-sensitive names) all come
+out finite, it is accepted from that parse. Only the others are parsed as VARIANT, whose field types tell an absent
+or null feature from a quoted string, a boolean or a nested value. Rejected records get the first reason that
+applies, in this order: null_value, not_json, not_object, missing_field, bad_type, not_finite.
 
 The decoder is three lists of SQL expressions (parse, per-field type and number,
 outcome) applied as successive projections by
@@ -26,7 +23,17 @@ _NUMBER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
-_OPTS = "map('allowNonNumericNumbers', 'true')"
+_OPTS = "map('allowNonNumericNumbers', 'true', 'allowSingleQuotes', 'false')"
+
+
+def _alone(text_sql: str, kind: str) -> str:
+    """The text parsed as ``kind`` if it is one JSON value and nothing else, otherwise null.
+
+    The parser ignores what follows a value, so the text is read as the first of two elements of an array:
+    text that ends its value or the array early, or adds another value, doesn't give two.
+    """
+    pair = f"from_json(concat('[', {text_sql}, ',{{}}]'), 'array<{kind}>', {_OPTS})"
+    return f"transform(array({pair}), p -> CASE WHEN size(p) = 2 THEN p[0] END)[0]"
 
 
 def parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
@@ -41,16 +48,14 @@ def parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
 def shape_sql(text_sql: str) -> str:
     """'object', 'null_value', 'not_json' or 'not_object' for the payload text.
 
-    A valid object is recognised from its top-level keys; only when that fails
-    (not JSON, not an object, or NaN/Infinity literals, which the key reader
-    rejects) is the whole payload parsed as a VARIANT to tell the cases apart.
+    Text that isn't valid UTF-8, or isn't exactly one JSON value, is not JSON. Only asked of records whose
+    typed parse did not give all numbers.
     """
-    whole = f"from_json({text_sql}, 'variant', {_OPTS})"
+    kind = f"schema_of_variant({_alone(text_sql, 'variant')})"
     return (
-        f"CASE WHEN ({text_sql}) IS NULL THEN 'null_value' "
-        f"WHEN json_object_keys({text_sql}) IS NOT NULL THEN 'object' "
-        f"WHEN {whole} IS NULL THEN 'not_json' "
-        f"WHEN startswith(schema_of_variant({whole}), 'OBJECT') THEN 'object' ELSE 'not_object' END"
+        f"CASE WHEN ({text_sql}) IS NULL THEN 'null_value' WHEN NOT is_valid_utf8({text_sql}) THEN 'not_json' "
+        f"ELSE transform(array({kind}), k -> CASE WHEN k IS NULL THEN 'not_json' WHEN startswith(k, 'OBJECT') "
+        f"THEN 'object' ELSE 'not_object' END)[0] END"
     )
 
 
@@ -64,7 +69,7 @@ def typed_parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:
     of them were finite JSON numbers and the typed fields are the decoded record.
     """
     struct_type = ", ".join([f"`{f}`: DOUBLE" for f in features] + [f"`{LABEL}`: INT", f"`{ID}`: BIGINT"])
-    return f"from_json({text_sql}, 'struct<{struct_type}>', {_OPTS})"
+    return _alone(text_sql, f"struct<{struct_type}>")
 
 
 def all_numbers_sql(typed: str, features: Sequence[str] = FEATURES) -> str:
@@ -111,11 +116,11 @@ def variant_decode_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str
 def outcome_sql(text_sql: str, typed: str, shape: str, features: Sequence[str] = FEATURES) -> str:
     """struct(reason, txn_id, features..., Class) from the shape and the typed parse.
 
-    Not an object: the shape is the reason. Thirty finite numbers: accepted, with
-    the typed values. Otherwise the slow path decides.
+    Thirty finite numbers: accepted, with the typed values. Not an object: the shape is
+    the reason. Otherwise the slow path decides.
     """
     fast = ", ".join([f"'{ID}', {typed}.`{ID}`"] + [f"'{f}', {typed}.`{f}`" for f in features]
                      + [f"'{LABEL}', {typed}.`{LABEL}`"])
-    return (f"CASE WHEN {shape} != 'object' THEN named_struct('reason', {shape}, {_null_fields(features)}) "
-            f"WHEN {all_numbers_sql(typed, features)} THEN named_struct('reason', CAST(NULL AS STRING), {fast}) "
+    return (f"CASE WHEN {shape} = 'numbers' THEN named_struct('reason', CAST(NULL AS STRING), {fast}) "
+            f"WHEN {shape} != 'object' THEN named_struct('reason', {shape}, {_null_fields(features)}) "
             f"ELSE {variant_decode_sql(text_sql, features)} END")

@@ -1,84 +1,31 @@
 """Late records of a topic: how far a record's timestamp lags the records before it.
 
-A record is late when its producer timestamp is more than a bound behind the
-largest timestamp among records at earlier offsets of the same topic
-partition. The running maximum is a prefix scan in offset order, computed
-without putting a topic partition into one task (a keyed partition can carry a
-large share of all records): records are range-partitioned by (partition,
-offset) and sorted; each range computes its own running maximum in order, and
-a table with one row per (range, topic partition) supplies the maximum of all
-earlier ranges.
+A record is late when its producer timestamp is more than a bound behind the largest timestamp among records at
+earlier offsets of the same topic partition. That running maximum is taken within buckets of a fixed range of
+offsets, so a topic partition with a large share of all records spreads over many tasks, and a table with one row
+per bucket carries the maximum of all earlier buckets over. A record's bucket depends on its offset alone.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("_range", T.IntegerType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("_ts", T.LongType()),
-    T.StructField("_prev", T.LongType()),
-])
+#: Offsets of a bucket; gaps only make a bucket smaller.
+BUCKET_OFFSETS = 100_000
 
 
-def _running_previous_max():
-    """Per sorted range: each record's largest earlier timestamp within the range (null for the first).
-
-    Built as a closure so that it is shipped to the Python workers by value and
-    needs nothing but NumPy and pandas there.
-    """
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        lowest = np.iinfo(np.int64).min
-        carry: dict[int, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ts = pdf["_ts"].to_numpy(dtype=np.int64)
-            tp = pdf["partition"].to_numpy()
-            prev = np.full(len(pdf), lowest, dtype=np.int64)
-            starts = np.flatnonzero(np.r_[True, tp[1:] != tp[:-1]])
-            for lo, hi in zip(starts, [*starts[1:], len(pdf)]):
-                key = int(tp[lo])
-                running = np.maximum.accumulate(ts[lo:hi])
-                before = carry.get(key, lowest)
-                prev[lo] = before
-                prev[lo + 1:hi] = np.maximum(running[:-1], before)
-                carry[key] = max(before, int(running[-1]))
-            out = pd.DataFrame({"_range": part, "partition": pdf["partition"], "offset": pdf["offset"], "_ts": ts,
-                                "_prev": prev})
-            out["_prev"] = out["_prev"].where(out["_prev"] != lowest)
-            yield out
-
-    return run
-
-
-def record_lags(records: DataFrame, partitions: int | None = None) -> DataFrame:
+def record_lags(records: DataFrame, bucket_offsets: int = BUCKET_OFFSETS) -> DataFrame:
     """partition, offset, timestamp and lag_seconds behind the largest earlier timestamp (null for a first record)."""
-    micros = F.unix_micros(F.col("timestamp"))
-    rows = records.select("partition", "offset", micros.alias("_ts"))
-    # The per-range scan feeds two branches (range maxima and the per-row join), so the range count is
-    # fixed: an explicit count is never coalesced, and both branches see the same range ids.
-    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, "partition", "offset").sortWithinPartitions("partition", "offset")
-    local = ranged.mapInPandas(_running_previous_max(), _LOCAL_SCHEMA)
-    maxima = local.groupBy("_range", "partition").agg(F.max("_ts").alias("_max"))
-    earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_range", "partition", F.max("_max").over(earlier).alias("_carry"))
-    # One row per (range, topic partition): bounded by ranges plus topic partitions.
-    joined = local.join(F.broadcast(carried), ["_range", "partition"])
-    prev = F.greatest(F.col("_prev"), F.col("_carry"))
-    return joined.select("partition", "offset", F.timestamp_micros("_ts").alias("timestamp"),
-                         ((prev - F.col("_ts")) / 1e6).alias("lag_seconds"))
+    rows = records.select("partition", "offset", "timestamp", F.floor(F.col("offset") / bucket_offsets).alias("_bucket"))
+    in_bucket = Window.partitionBy("partition", "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_before", F.max("timestamp").over(in_bucket))
+    earlier = Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    maxima = rows.groupBy("partition", "_bucket").agg(F.max("timestamp").alias("_max"))
+    carried = maxima.select("partition", "_bucket", F.max("_max").over(earlier).alias("_carried"))
+    latest = F.greatest("_before", "_carried")
+    lag = (F.unix_micros(latest) - F.unix_micros("timestamp")) / 1e6
+    return local.join(carried, ["partition", "_bucket"]).select("partition", "offset", "timestamp", lag.alias("lag_seconds"))
 
 
 def lateness_profile(records: DataFrame, late_after_seconds: float = 30.0) -> DataFrame:

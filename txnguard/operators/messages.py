@@ -32,9 +32,11 @@ def validate_records(records: DataFrame, features: Sequence[str] = FEATURES) ->
     text = "CAST(value AS STRING)"
     staged = records.selectExpr(
         "partition", "offset", "CAST(key AS STRING) AS key", "timestamp", "value", f"{text} AS raw_text",
-        f"{payload.typed_parse_sql(text, features)} AS _d", f"{payload.shape_sql(text)} AS _shape",
+        f"{payload.typed_parse_sql(text, features)} AS _d",
     )
-    decided = staged.selectExpr(*base, f"{payload.outcome_sql('raw_text', '_d', '_shape', features)} AS _o")
+    numbers = f"is_valid_utf8(raw_text) AND {payload.all_numbers_sql('_d', features)}"
+    shaped = staged.selectExpr(*base, "_d", f"CASE WHEN {numbers} THEN 'numbers' ELSE {payload.shape_sql('raw_text')} END AS _shape")
+    decided = shaped.selectExpr(*base, f"{payload.outcome_sql('raw_text', '_d', '_shape', features)} AS _o")
     return decided.selectExpr(*base, "_o.*")
 
 

@@ -21,12 +21,14 @@ from pyspark.storagelevel import StorageLevel
 from txnguard.functions.split import split_side
 from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, ID, LABEL
-from txnguard.operators.partitioning import spread
 from txnguard.operators.sampling import NoFraudRowsError, weight_column
 
 LOGISTIC = "logistic"
 FOREST = "forest"
 
+#: Partitions of the training rows, by id: a forest's samples depend on them, so they don't depend on the cluster.
+TRAIN_PARTITIONS = 32
+
 
 def feature_stages() -> list:
     """Assembler and non-centring scaler, as in every training job."""
@@ -109,7 +111,7 @@ def fit(kind: str, ts: TrainingSet) -> PipelineModel:
     The scaler and the optimiser make several passes over the training rows, so
     they are spread over the task slots and persisted for the fit, then released.
     """
-    train = spread(ts.train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = ts.train.repartition(TRAIN_PARTITIONS, ID).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline_for(kind).fit(train)
     finally:

@@ -9,7 +9,6 @@ from txnguard.functions.alerts import prediction_from_margin
 from txnguard.functions.values import is_finite
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import lateness, messages, scoring
-from txnguard.operators.partitioning import spread
 from txnguard.sources import topic
 from txnguard.sources.tables import card_txns, scorer_coefs, txn_messages
 from txnguard.workspace import new_run_dir
@@ -17,24 +16,24 @@ from txnguard.workspace import new_run_dir
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed transaction rows of every accepted record."""
-    return messages.decode_messages(spread(txn_messages(spark, base_dir)))
+    return messages.decode_messages(txn_messages(spark, base_dir))
 
 
 def reject_invalid_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records with raw text and reason, written to their own output and read back."""
     path = new_run_dir(spark, "reject_invalid_messages")
-    messages.rejected(messages.validate_records(spread(txn_messages(spark, base_dir)))).write.parquet(path)
+    messages.rejected(messages.validate_records(txn_messages(spark, base_dir))).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def message_reject_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per validation outcome."""
-    return messages.reason_counts(messages.validate_records(spread(txn_messages(spark, base_dir))))
+    return messages.reason_counts(messages.validate_records(txn_messages(spark, base_dir)))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per group of redelivered copies, with the group size."""
-    return messages.dedupe_messages(messages.validate_records(spread(txn_messages(spark, base_dir))))
+    return messages.dedupe_messages(messages.validate_records(txn_messages(spark, base_dir)))
 
 
 def transaction_message(df: DataFrame) -> F.Column:
@@ -69,7 +68,7 @@ def alert_rate_by_terminal(spark: SparkSession, base_dir: str, model_id: str = "
     Counts combine map-side, so the busiest terminal costs one row per map task in the shuffle.
     """
     coefs = scoring.load_coefficients(scorer_coefs(spark, base_dir), [model_id])[model_id]
-    decoded = messages.decode_messages(spread(txn_messages(spark, base_dir)))
+    decoded = messages.decode_messages(txn_messages(spark, base_dir))
     pred = prediction_from_margin(scoring.margin(coefs))
     counts = decoded.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(pred == 1).alias("n_alerts"))
     return counts.select("key", "n_records", "n_alerts", (F.col("n_alerts") / F.col("n_records")).alias("alert_rate"))

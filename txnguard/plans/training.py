@@ -31,6 +31,7 @@ def saved_model(spark: SparkSession, base_dir: str, kind: str) -> PipelineModel:
     """The saved model of ``kind`` for these tables, training and saving it first if there is none."""
     path = model_path(spark, base_dir, kind)
     if not _exists(spark, path + "/metadata"):
+        log.warning("no saved %s model at %s: training one", kind, path)
         _train(spark, base_dir, kind)
     return training.load_model(path)
 
@@ -63,8 +64,8 @@ def train_logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save and evaluate the weighted random forest: AUC and weighted metrics on the hold-out."""
     ts, _, scored = _train(spark, base_dir, FOREST)
-    ev = metrics.evaluate_scores(scored.withColumn("model", F.lit(FOREST)), "p_fraud", 0.5, ["model"])
-    return ev.select("model", *_counts(ts), "auc", "weighted_precision", "weighted_recall", "weighted_f1")
+    ev = metrics.evaluate_scores(scored, "p_fraud", 0.5)
+    return ev.select(F.lit(FOREST).alias("model"), *_counts(ts), "auc", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
 def train_logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def compare_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
     ts = training.training_set(card_txns(spark, base_dir))
     parts = []
     for kind in (LOGISTIC, FOREST):
-        model = saved_model(spark, base_dir, kind)
+        model = training.fit(kind, ts)
         parts.append(score_pipeline(model, ts.test).select(F.lit(kind).alias("model"), LABEL, "p_fraud", "prediction"))
     scored = parts[0].unionByName(parts[1])
     ev = metrics.evaluate_scores(scored, "p_fraud", 0.5, ["model"])
@@ -123,8 +124,7 @@ def evaluate_saved_model(spark: SparkSession, base_dir: str, kind: str = LOGISTI
     """Load a saved model and evaluate it on every valid labelled row."""
     model = saved_model(spark, base_dir, kind)
     rows = card_txns(spark, base_dir).where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1))
-    scored = score_pipeline(model, rows).withColumn("model", F.lit(kind))
-    ev = metrics.evaluate_scores(scored, "p_fraud", 0.5, ["model"])
+    ev = metrics.evaluate_scores(score_pipeline(model, rows), "p_fraud", 0.5)
     return ev.select(
         (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "tp", "fp", "tn", "fn", "auc",
         "weighted_precision", "weighted_recall", "weighted_f1")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -36,12 +34,11 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return q
 
 
-def run_batches(writer: DataStreamWriter, checkpoint: str, n_batches: int, timeout_s: float = 600.0) -> StreamingQuery:
+def run_batches(writer: DataStreamWriter, checkpoint: str, n_batches: int) -> StreamingQuery:
     """Run until ``n_batches`` micro-batches have completed (or the input ends), then stop the query."""
     q = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
-    deadline = time.monotonic() + timeout_s
     try:
-        while q.isActive and time.monotonic() < deadline:
+        while q.isActive:
             done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
             if len(done) >= n_batches:
                 break

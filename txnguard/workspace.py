@@ -34,6 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured folder itself; Spark's own checkpoint folder below it is another one in each session."""
+    return spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None) or checkpoint_root(spark)
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -47,7 +52,7 @@ def dataset_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
     """A stable folder tied to one input dataset, e.g. the saved models trained on it.
 
     Jobs that load what another job saved from the same tables (a scorer loading
-    the trained model) meet here.
+    the trained model) meet here, in later sessions too.
     """
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(base_dir) if "://" not in base_dir else base_dir).hex
-    return _join(checkpoint_root(spark), "txnguard", kind, tag)
+    return _join(shared_root(spark), "txnguard", kind, tag)
