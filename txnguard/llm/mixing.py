@@ -76,6 +76,8 @@ def flight(chances: np.ndarray, balance: np.ndarray, draw: np.random.Generator)
             if len(others) < 4 or balance[1, k] < LARGE * totals[1].sum():
                 break
             step = (others == k) - totals.T @ (np.linalg.pinv(totals @ totals.T) @ balance[:, k])
+            if np.abs(step).max() < 1e-6:  # the others can't make up for this one
+                break
             step[np.abs(step) < SETTLED * np.abs(step).max()] = 0
             chances[others] = _moved(chances[others], step, draw)
         else:
