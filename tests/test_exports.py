@@ -47,6 +47,14 @@ def lines(request):
     return base, sorted(rows, key=lambda r: (r["file_name"], r["line_no"]))
 
 
+@pytest.fixture(scope="module")
+def files(spark, lines, tmp_path_factory):
+    """A folder with the exports as CSV files, in parts of 100 lines."""
+    folder = str(tmp_path_factory.mktemp("exports"))
+    write_export_files(spark.read.parquet(f"{lines[0]}/txn_csv_lines.parquet"), folder + "/exports", 100)
+    return folder
+
+
 def header(fields):
     return fields == list(RECORD_FIELDS)
 
@@ -55,11 +63,11 @@ def key_rows(df):
     return {(r[0], r[1]): tuple(norm(x) for x in r[2:]) for r in df.collect()}
 
 
-def test_lenient(spark, lines):
+def test_lenient(spark, lines, files):
     base, rows = lines
     want = {(r["file_name"], r["line_no"]): tuple(norm(x) for x in typed(split(r["line"])))
             for r in rows if not header(split(r["line"]))}
-    assert key_rows(export_jobs.cast_export_fields_lenient(spark, base)) == want
+    assert key_rows(export_jobs.cast_export_fields_lenient(spark, files)) == want
 
 
 def strict_ok(fields):
@@ -109,7 +117,7 @@ def rank(f):
     return 4
 
 
-def test_infer_schema(spark, lines):
+def test_infer_schema(spark, lines, files):
     base, rows = lines
     names = split(min((r for r in rows if r["line_no"] == 1), key=lambda r: r["file_name"])["line"])
     ranks = [None] * len(RECORD_FIELDS)
@@ -122,11 +130,11 @@ def test_infer_schema(spark, lines):
                 ranks[i] = k
     kinds = {1: "int", 2: "bigint", 3: "double", 4: "string", None: "string"}
     want = [(i + 1, names[i], kinds[ranks[i]]) for i in range(min(len(names), len(RECORD_FIELDS)))]
-    got = sorted(tuple(r) for r in export_jobs.infer_export_schema(spark, base).collect())
+    got = sorted(tuple(r) for r in export_jobs.infer_export_schema(spark, files).collect())
     assert got == want
 
 
-def test_score_csv_exports(spark, lines):
+def test_score_csv_exports(spark, lines, files):
     base, rows = lines
     coefs = {r["term"]: r["coef"] for r in pq.read_table(f"{base}/scorer_coefs.parquet").to_pylist()
              if r["model_id"] == "linear_a"}
@@ -143,7 +151,7 @@ def test_score_csv_exports(spark, lines):
             if coefs.get(name):
                 m += coefs[name] * v
         want[(r["file_name"], r["line_no"])] = (1 if m > 0 else 0, norm(1 / (1 + math.exp(-abs(m)))))
-    assert key_rows(export_jobs.score_csv_exports(spark, base)) == want
+    assert key_rows(export_jobs.score_csv_exports(spark, files, coefs_dir=base)) == want
 
 
 def test_files_round_trip(spark, lines):

@@ -148,8 +148,9 @@ def test_published_messages_round_trip(spark):
     assert got == want
 
 
-def test_published_export_lines_decode_back(spark):
+def test_published_export_lines_decode_back(spark, tmp_path):
     from txnguard.plans import exports as export_jobs
+    from txnguard.sources.csv_exports import write_export_files
 
     base = data_dir("odd")
     typed, _ = export_jobs.exports.strict_cast(spark.read.parquet(f"{base}/txn_csv_lines.parquet"))
@@ -157,8 +158,9 @@ def test_published_export_lines_decode_back(spark):
                                              if k not in ("file_name", "line_no") and v is not None
                                              and not (isinstance(v, float) and math.isnan(v))}
             for r in typed.collect()}
+    write_export_files(spark.read.parquet(f"{base}/txn_csv_lines.parquet"), f"{tmp_path}/exports")
     got = {(r["file_name"], r["line_no"]): json.loads(r["value"])
-           for r in export_jobs.publish_export_lines(spark, base).collect()}
+           for r in export_jobs.publish_export_lines(spark, str(tmp_path)).collect()}
     assert got == want
 
 

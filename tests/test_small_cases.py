@@ -134,9 +134,9 @@ def test_amount_quantiles_by_class(spark, dataset):
 
 def test_weight_totals_without_fraud_is_empty(spark):
     df = spark.createDataFrame([(1, 0), (2, 0), (3, None)], "txn_id long, Class int")
-    assert preparation.weight_totals(df).count() == 0
+    assert sampling.balanced_weight_totals(df).count() == 0
     both = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "txn_id long, Class int")
-    assert {r["Class"]: r["total_weight"] for r in preparation.weight_totals(both).collect()} == {0: 2.0, 1: 3.0}
+    assert {r["Class"]: r["total_weight"] for r in sampling.balanced_weight_totals(both).collect()} == {0: 2.0, 1: 3.0}
 
 
 def test_fingerprint_equality_follows_grouping(spark):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, rows_of
 from txnguard.operators import messages
 from txnguard.plans import fixed_scoring, messages as message_jobs, streams
+from txnguard.sources import topic
+from txnguard.streaming import batches
 from txnguard.streaming.scorer import batch_summary
 
 ALERT_COLS = ["partition", "offset", "txn_id", "Time", "Amount", "prediction", "confidence", "alert_type"]
@@ -30,8 +32,38 @@ def test_stream_equals_batch_scoring(spark, base, batch_alerts):
     assert rows_of(streams.score_transaction_stream(spark, base).select(*ALERT_COLS)) == batch_alerts
 
 
-def test_restart_neither_repeats_nor_skips(spark, base, batch_alerts):
-    assert rows_of(streams.resume_stream_after_stop(spark, base).select(*ALERT_COLS)) == batch_alerts
+def recorded(spark, base, folder, max_records=None):
+    """A folder with the topic in several files, and the scorers."""
+    topic.record_topic(spark.read.parquet(f"{base}/txn_messages.parquet"), f"{folder}/txn_messages.parquet", 4, max_records)
+    spark.read.parquet(f"{base}/scorer_coefs.parquet").write.parquet(f"{folder}/scorer_coefs.parquet")
+    return str(folder)
+
+
+def test_restart_neither_repeats_nor_skips(spark, base, batch_alerts, tmp_path, monkeypatch):
+    left = []
+    run_to_end = batches.run_to_end
+
+    def count_then_run(writer, checkpoint):
+        done = spark.read.parquet(checkpoint.removesuffix("/checkpoint") + "/out/alerts").count()
+        left.append(len(batch_alerts) - done)
+        return run_to_end(writer, checkpoint)
+
+    monkeypatch.setattr(batches, "run_to_end", count_then_run)
+    got = streams.resume_stream_after_stop(spark, recorded(spark, base, tmp_path))
+    assert rows_of(got.select(*ALERT_COLS)) == batch_alerts
+    assert 0 < left[0] < len(batch_alerts)
+
+
+def test_later_runs_land_only_added_files(spark, base, tmp_path):
+    records = spark.read.parquet(f"{base}/txn_messages.parquet")
+    folder, table = tmp_path / "topic", tmp_path / "topic" / "txn_messages.parquet"
+    out = str(tmp_path / "landed")
+    records.where("partition = 0").write.parquet(str(table))
+    first = streams.messages_to_table(spark, str(folder), out).count()
+    records.where("partition <> 0").write.mode("append").parquet(str(table))
+    got = streams.messages_to_table(spark, str(folder), out)
+    assert 0 < first < got.count()
+    assert rows_of(got) == rows_of(message_jobs.decode_messages(spark, base).drop("key", "timestamp"))
 
 
 def test_batch_summaries_add_up(spark, base, batch_alerts):
@@ -86,10 +118,10 @@ def test_alert_view_matches_fixed_scorer_on_table(spark, base):
 
 def test_continuous_start_processes_and_stops(spark, base, batch_alerts, tmp_path):
     from txnguard.plans import streams as jobs
-    from txnguard.streaming import batches, scorer
+    from txnguard.streaming import scorer
 
     run = str(tmp_path)
-    records = jobs._replay(spark, base, run)
+    records = jobs._records(spark, base)
     q = batches.start_stream(scorer.score_stream(records, run + "/out", coefs=jobs._coefs(spark, base)),
                              run + "/cp", "1 second")
     try:
@@ -107,18 +139,18 @@ def test_live_topic_needs_a_scorer(spark):
         jobs.score_live_topic(spark, "localhost:1", "/nonexistent/out", "/nonexistent/cp")
 
 
-def test_batch_cap_bounds_every_batch(spark, base, batch_alerts):
-    rows = streams.stream_batch_summary(spark, base, max_records_per_batch=300).collect()
+def test_batch_cap_bounds_every_batch(spark, base, batch_alerts, tmp_path):
+    rows = streams.stream_batch_summary(spark, recorded(spark, base, tmp_path, 300), max_files_per_batch=1).collect()
     assert len(rows) >= 2 and all(r["total"] <= 300 for r in rows)
     assert sum(r["total"] for r in rows) == len(batch_alerts)
 
 
 def test_fail_fast_stops_on_rejects(spark, base, tmp_path):
     from txnguard.plans import streams as jobs
-    from txnguard.streaming import batches, scorer
+    from txnguard.streaming import scorer
 
     run = str(tmp_path)
-    writer = scorer.score_stream(jobs._replay(spark, base, run), run + "/out", coefs=jobs._coefs(spark, base),
+    writer = scorer.score_stream(jobs._records(spark, base), run + "/out", coefs=jobs._coefs(spark, base),
                                  fail_on_reject=True)
     with pytest.raises(Exception, match="cannot be scored"):
         batches.run_to_end(writer, run + "/cp")

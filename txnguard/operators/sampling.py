@@ -65,6 +65,17 @@ def class_weight_totals(weighted: DataFrame, label: str = LABEL, weight: str = "
     return weighted.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(weight).alias("total_weight"))
 
 
+def balanced_weight_totals(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Rows and total weight per class when fraud rows weigh n0 / n1 + 1, from the two counts; none without fraud."""
+    n0, n1 = F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)
+    totals = df.agg(n0.alias("n0"), n1.alias("n1")).where("n1 > 0")
+    kind = dict(df.dtypes)[label]
+    return totals.selectExpr(
+        f"inline(array(struct(CAST(0 AS {kind}) AS `{label}`, n0 AS n_rows, double(n0) AS total_weight), "
+        f"struct(CAST(1 AS {kind}) AS `{label}`, n1 AS n_rows, double(n0 + n1) AS total_weight)))"
+    ).where("n_rows > 0")
+
+
 def with_hash_split(df: DataFrame, id_col: str = ID, column: str = "split") -> DataFrame:
     """Add 'train' or 'test' from a hash of the id: repeatable and partition-independent."""
     return df.withColumn(column, split_side(id_col))

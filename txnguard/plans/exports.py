@@ -1,4 +1,7 @@
-"""Jobs over CSV export lines: type inference, strict and lenient typing, ingestion, publishing, scoring."""
+"""Jobs over headered CSV exports: type inference, strict and lenient typing, ingestion, publishing, scoring.
+
+Each job reads all CSV files under ``<base_dir>/exports``.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.functions.alerts import confidence_from_margin
-from txnguard.functions.csvline import INFER_NUMBER_RE, INTEGER_RE, NUMBER_RE
 from txnguard.functions.values import is_finite
-from txnguard.layout import FEATURES, LABEL, RECORD_FIELDS
+from txnguard.layout import FEATURES, LABEL
 from txnguard.operators import exports, scoring
-from txnguard.plans import log
+from txnguard.plans import report
 from txnguard.sources import topic
-from txnguard.sources.tables import scorer_coefs, txn_csv_lines
+from txnguard.sources.csv_exports import read_export_files
+from txnguard.sources.tables import scorer_coefs
 from txnguard.workspace import new_run_dir
 
 
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_export_files(spark, f"{base_dir.rstrip('/')}/exports")
+
+
 def infer_export_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column types a reader infers from the export files, dirty lines included."""
-    return exports.infer_schema(txn_csv_lines(spark, base_dir))
+    return exports.infer_schema(_lines(spark, base_dir))
 
 
 def cast_export_fields_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of lines whose every field is valid; refused lines are written and reported."""
-    typed, refused = exports.strict_cast(txn_csv_lines(spark, base_dir))
-    path = new_run_dir(spark, "cast_export_fields_strict")
-    refused.write.parquet(path + "/refused")
-    log.info("refused lines written to %s/refused", path)
+    typed, refused = exports.strict_cast(_lines(spark, base_dir))
+    report(refused, new_run_dir(spark, "cast_export_fields_strict"), "refused")
     return typed
 
 
 def cast_export_fields_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
     """A row for every non-header line, unreadable fields as null."""
-    return exports.lenient_cast(txn_csv_lines(spark, base_dir))
+    return exports.lenient_cast(_lines(spark, base_dir))
 
 
 def _message_value(df: DataFrame) -> F.Column:
@@ -46,87 +51,28 @@ def publish_export_lines(spark: SparkSession, base_dir: str, servers: str | None
 
     Messages go to the broker when ``servers`` is given, else to text files.
     """
-    typed, refused = exports.strict_cast(txn_csv_lines(spark, base_dir))
+    typed, refused = exports.strict_cast(_lines(spark, base_dir))
     path = new_run_dir(spark, "publish_export_lines")
     messages = typed.select("file_name", "line_no", _message_value(typed).alias("value"))
-    messages.write.parquet(path + "/messages")
-    out = spark.read.parquet(path + "/messages")
-    topic.publish(out, servers=servers, folder=None if servers else path + "/topic")
-    refused.write.parquet(path + "/refused")
-    return out
+    topic.publish(messages, servers=servers, folder=None if servers else path + "/topic")
+    report(refused, path, "refused")
+    return messages
 
 
 def ingest_transaction_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the exports into a typed table; quarantine unreadable lines; report outcome counts."""
-    typed, quarantine, counts = exports.ingest(txn_csv_lines(spark, base_dir))
+    typed, quarantine, counts = exports.ingest(_lines(spark, base_dir))
     path = new_run_dir(spark, "ingest_transaction_exports")
     typed.write.parquet(path + "/transactions")
-    quarantine.write.parquet(path + "/quarantine")
-    log.info("ingest outcomes: %s", {r["outcome"]: r["n_lines"] for r in counts.collect()})
+    report(quarantine, path, "quarantine")
+    report(counts, path, "outcomes")
     return spark.read.parquet(path + "/transactions")
 
 
-def score_csv_exports(spark: SparkSession, base_dir: str, model_id: str = "linear_a") -> DataFrame:
-    """Score every readable export line with the saved linear scorer."""
-    coefs = scoring.load_coefficients(scorer_coefs(spark, base_dir), [model_id])[model_id]
-    lines = exports.scorable(txn_csv_lines(spark, base_dir))
+def score_csv_exports(spark: SparkSession, base_dir: str, model_id: str = "linear_a", coefs_dir: str | None = None) -> DataFrame:
+    """Score every readable export line with a saved linear scorer, kept in ``coefs_dir`` (default ``base_dir``)."""
+    coefs = scoring.load_coefficients(scorer_coefs(spark, coefs_dir or base_dir), [model_id])[model_id]
+    lines = exports.scorable(_lines(spark, base_dir))
     m = scoring.margin(coefs)
     return lines.select("file_name", "line_no", F.when(m > 0, 1).otherwise(0).alias("prediction"),
                         confidence_from_margin(m).alias("confidence"))
-
-
-# Reference SQL (DuckDB) stating what the export jobs return; tests compare the jobs with it.
-
-_NUM, _INT = NUMBER_RE, INTEGER_RE
-_HEADER = "[" + ", ".join(f"'{c}'" for c in RECORD_FIELDS) + "]"
-_LINES = (r"""SELECT file_name, line_no, list_transform(string_split(regexp_replace(line, '\r$', ''), ','), """
-          r"""lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS f FROM txn_csv_lines""")
-
-
-def _dbl(i: int) -> str:
-    return f"CASE WHEN regexp_matches(f[{i}], '{_NUM}') THEN CAST(f[{i}] AS DOUBLE) END"
-
-
-_CLASS = f"CASE WHEN regexp_matches(f[31], '{_INT}') THEN TRY_CAST(f[31] AS INTEGER) END"
-_TYPED = ", ".join(f"{_dbl(i + 1)} AS {c}" for i, c in enumerate(FEATURES)) + f", {_CLASS} AS Class"
-_STRICT_OK = (f"len(f) = 31 AND list_bool_and(list_transform(f[1:30], lambda x: regexp_matches(x, '{_NUM}'))) "
-              f"AND regexp_matches(f[31], '{_INT}') AND TRY_CAST(f[31] AS INTEGER) IS NOT NULL")
-
-CAST_EXPORT_FIELDS_LENIENT_SQL = f"SELECT file_name, line_no, {_TYPED} FROM ({_LINES}) WHERE f <> {_HEADER}"
-
-CAST_EXPORT_FIELDS_STRICT_SQL = (f"SELECT file_name, line_no, {_TYPED} FROM ({_LINES}) "
-                                 f"WHERE f <> {_HEADER} AND {_STRICT_OK}")
-
-INGEST_TRANSACTION_EXPORTS_SQL = (
-    f"SELECT file_name, line_no, {_TYPED} FROM ({_LINES}) WHERE f <> {_HEADER} AND len(f) = 31 "
-    f"AND list_bool_and(list_transform(f, lambda x: x = '' OR regexp_matches(x, '{_NUM}')))"
-)
-
-_W = (f"SELECT coalesce(max(coef) FILTER (WHERE term = 'intercept'), 0) AS c_intercept, "
-      + ", ".join(f"coalesce(max(coef) FILTER (WHERE term = '{c}'), 0) AS c_{c}" for c in FEATURES)
-      + " FROM (SELECT DISTINCT term, coef FROM scorer_coefs WHERE model_id = 'linear_a')")
-_SCORABLE = (f"SELECT file_name, line_no, {', '.join(f'{_dbl(i + 1)} AS {c}' for i, c in enumerate(FEATURES))} "
-             f"FROM ({_LINES}) WHERE f <> {_HEADER} AND len(f) = 31")
-_M = "w.c_intercept" + "".join(f" + w.c_{c} * s.{c}" for c in FEATURES)
-
-SCORE_CSV_EXPORTS_SQL = (
-    f"SELECT file_name, line_no, CASE WHEN m > 0 THEN 1 ELSE 0 END AS prediction, "
-    f"1 / (1 + exp(-abs(m))) AS confidence FROM (SELECT s.file_name, s.line_no, {_M} AS m "
-    f"FROM ({_SCORABLE}) s, ({_W}) w WHERE "
-    + " AND ".join(f"coalesce(isfinite(s.{c}), false)" for c in FEATURES) + ")"
-)
-
-_RANK = (f"CASE WHEN x IS NULL OR x = '' THEN NULL "
-         f"WHEN regexp_matches(x, '{_INT}') AND TRY_CAST(x AS INTEGER) IS NOT NULL THEN 1 "
-         f"WHEN regexp_matches(x, '{_INT}') AND TRY_CAST(x AS BIGINT) IS NOT NULL THEN 2 "
-         f"WHEN regexp_matches(x, '{INFER_NUMBER_RE}') THEN 3 ELSE 4 END")
-
-INFER_EXPORT_SCHEMA_SQL = f"""
-WITH l AS ({_LINES}),
-     head AS (SELECT f FROM l WHERE line_no = 1 ORDER BY file_name LIMIT 1),
-     cells AS (SELECT u.pos, u.x FROM l, unnest(l.f[1:31]) WITH ORDINALITY AS u(x, pos) WHERE l.line_no <> 1),
-     ranks AS (SELECT pos, max({_RANK}) AS r FROM cells GROUP BY pos)
-SELECT CAST(p.pos AS INTEGER) AS position, p.name AS column_name,
-       CASE r.r WHEN 1 THEN 'int' WHEN 2 THEN 'bigint' WHEN 3 THEN 'double' ELSE 'string' END AS data_type
-FROM (SELECT u.name, u.pos FROM head, unnest(head.f[1:31]) WITH ORDINALITY AS u(name, pos)) p
-LEFT JOIN ranks r ON r.pos = p.pos"""

@@ -46,8 +46,7 @@ def publish_transaction_messages(spark: SparkSession, base_dir: str, servers: st
     """Every transaction row as one keyless JSON message, sent to the topic or to text files."""
     df = card_txns(spark, base_dir)
     path = new_run_dir(spark, "publish_transaction_messages")
-    df.select(ID, transaction_message(df).alias("value")).write.parquet(path + "/messages")
-    out = spark.read.parquet(path + "/messages")
+    out = df.select(ID, transaction_message(df).alias("value"))
     topic.publish(out, servers=servers, folder=None if servers else path + "/topic")
     return out
 

@@ -9,10 +9,10 @@ from txnguard.functions.split import split_side, split_side_sql
 from txnguard.functions.values import all_finite, all_finite_sql
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import features, sampling
-from txnguard.plans import log
+from txnguard.plans import report
 from txnguard.plans.sql_fragments import SPLIT_SQL, VALID_SQL
 from txnguard.sources.tables import card_txns
-from txnguard.workspace import dataset_dir
+from txnguard.workspace import dataset_dir, new_run_dir
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,19 +28,8 @@ def class_weights_train_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_weight_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and total weight per class: n0 for normal and n0 + n1 for fraud."""
-    df = card_txns(spark, base_dir)
-    return weight_totals(df)
-
-
-def weight_totals(df: DataFrame) -> DataFrame:
-    """Rows and summed training weight per class; no rows at all when the table has no fraud row."""
-    counts = sampling.imbalance_ratio(df).first()
-    labelled = df.where(F.col(LABEL).isin(0, 1))
-    if not counts["fraud_count"]:
-        return sampling.class_weight_totals(labelled.where(F.lit(False)).withColumn("weight", F.lit(1.0)))
-    weighted = labelled.withColumn("weight", sampling.weight_column(counts["ratio"]))
-    return sampling.class_weight_totals(weighted)
+    """Rows and total weight per class: n0 for normal and n0 + n1 for fraud; no rows when there is no fraud."""
+    return sampling.balanced_weight_totals(card_txns(spark, base_dir))
 
 
 def hash_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,8 +55,8 @@ def split_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """id, the 30 features as one array, and the label, for valid rows; invalid rows are counted."""
     df = card_txns(spark, base_dir)
-    n_invalid = df.where(~all_finite(FEATURES)).count()
-    log.info("assemble_feature_vectors: %d invalid rows left out", n_invalid)
+    invalid = df.agg(F.count_if(~all_finite(FEATURES)).alias("n_invalid"))
+    report(invalid, new_run_dir(spark, "assemble_feature_vectors"), "invalid_rows")
     return features.assemble_features(df)
 
 
@@ -107,9 +96,9 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
         "count_if(_valid) AS n_valid",
         *[f"stddev_samp(CASE WHEN _valid THEN `{c}` END) AS _sd_{i}" for i, c in enumerate(FEATURES)],
     ).first()
-    log.info("null audit: %s", {c: audit[f"null_{c}"] for c in df.columns})
-    log.info("invalid rows left out: %d; train rows: %d; test rows: %d",
-             audit["n_invalid"], audit["n_train"], audit["n_test"])
+    counts = [c for c in audit.asDict() if not c.startswith("_sd_")]
+    figures = spark.createDataFrame([(c, audit[c]) for c in counts], "figure string, n_rows long")
+    report(figures, new_run_dir(spark, "prepare_training_data"), "audit")
     dev = features.Deviations(tuple(FEATURES), tuple(audit[f"_sd_{i}"] for i in range(len(FEATURES))),
                               audit["n_valid"])
     return flagged.where("_valid").select(ID, features.scaled_array(dev).alias("features_scaled"), LABEL,
@@ -133,10 +122,10 @@ WITH s AS (SELECT *, {SPLIT_SQL} AS split FROM card_txns),
 SELECT s.*, CASE WHEN s.Class = 1 THEN r.ratio + 1 ELSE 1.0 END AS weight
 FROM s, r WHERE s.Class IN (0, 1)"""
 
-CLASS_WEIGHT_TOTALS_SQL = f"""
-WITH r AS (SELECT {_RATIO} AS ratio FROM card_txns)
-SELECT Class, count(*) AS n_rows, sum(CASE WHEN Class = 1 THEN r.ratio + 1 ELSE 1.0 END) AS total_weight
-FROM card_txns, r WHERE Class IN (0, 1) AND r.ratio IS NOT NULL GROUP BY Class"""
+CLASS_WEIGHT_TOTALS_SQL = """
+WITH c AS (SELECT Class, count(*) AS n_rows FROM card_txns WHERE Class IN (0, 1) GROUP BY Class)
+SELECT Class, n_rows, CAST(CASE WHEN Class = 1 THEN (SELECT sum(n_rows) FROM c) ELSE n_rows END AS DOUBLE) AS total_weight
+FROM c WHERE (SELECT count(*) FROM c WHERE Class = 1) > 0"""
 
 HASH_TRAIN_TEST_SPLIT_SQL = f"SELECT *, {SPLIT_SQL} AS split FROM card_txns"
 

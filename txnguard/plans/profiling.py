@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import dedupe, profile, sampling
-from txnguard.plans import log
+from txnguard.plans import report
 from txnguard.sources.tables import card_txns
+from txnguard.workspace import new_run_dir
 
 
 def explore_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,12 +19,11 @@ def explore_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     schema, counts and preview are reported.
     """
     df = card_txns(spark, base_dir)
-    log.info("schema: %s", df.schema.simpleString())
-    classes = profile.class_distribution(df).collect()
-    log.info("rows: %d; per class: %s", sum(r["n_rows"] for r in classes),
-             {r[LABEL]: r["n_rows"] for r in classes})
-    for row in profile.preview_rows(df).collect():
-        log.info("preview: %s", row.asDict())
+    path = new_run_dir(spark, "explore_transactions")
+    report(profile.schema_report(df), path, "schema")
+    report(profile.row_count(df), path, "row_count")
+    report(profile.class_distribution(df), path, "class_counts")
+    report(profile.preview_rows(df), path, "preview")
     return profile.explore_profile(df, [c for c in df.columns if c != ID])
 
 

@@ -1,40 +1,27 @@
-"""Stream jobs over the transactions topic, replayed from the recorded topic table.
+"""Stream jobs over the transactions topic, as its records were recorded in a table.
 
-Each job records the topic's records into a fresh folder of Parquet files (one
-range of partition and offset per file), then reads that folder as a stream
-from its start, a few files per micro-batch, with a checkpoint, until all
-available input is processed. Against a live broker the same writers take
-:func:`txnguard.sources.topic.read_topic_stream` as their source.
+Each job reads the table's files in place as a stream, from the oldest on, with
+a checkpoint, until all available input is processed. Against a live broker the
+same writers take :func:`txnguard.sources.topic.read_topic_stream` as their
+source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from txnguard.operators import scoring
 from txnguard.operators import training as training_ops
 from txnguard.operators.training import LOGISTIC
 from txnguard.plans.training import saved_model
 from txnguard.sources import topic
-from txnguard.sources.tables import scorer_coefs, txn_messages
+from txnguard.sources.tables import scorer_coefs, table_path
 from txnguard.streaming import batches, dedupe, landing, scorer, totals
 from txnguard.workspace import new_run_dir
 
-#: Micro-batches a replay of the recorded topic is cut into.
-REPLAY_BATCHES = 2
-
 
-def _replay(spark: SparkSession, base_dir: str, run_dir: str, max_records_per_batch: int | None = None) -> DataFrame:
-    """The recorded topic as a stream: one file per task slot per micro-batch, REPLAY_BATCHES batches.
-
-    With ``max_records_per_batch`` every file holds at most that many records and
-    each micro-batch reads one file, so no batch exceeds the cap.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    path = topic.record_topic(txn_messages(spark, base_dir), run_dir + "/topic", slots * REPLAY_BATCHES,
-                              max_records_per_batch)
-    return topic.read_recorded_stream(spark, path, 1 if max_records_per_batch else slots)
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic.read_recorded_stream(spark, table_path(base_dir, "txn_messages"))
 
 
 def _coefs(spark: SparkSession, base_dir: str, model_id: str = "linear_a"):
@@ -48,18 +35,21 @@ def _alerts_view(spark: SparkSession, out: str) -> DataFrame:
 def score_transaction_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode and score the stream with the saved linear scorer; alerts, rejects and per-batch summaries."""
     run = new_run_dir(spark, "score_transaction_stream")
-    writer = scorer.score_stream(_replay(spark, base_dir, run), run + "/out", coefs=_coefs(spark, base_dir))
+    writer = scorer.score_stream(_records(spark, base_dir), run + "/out", coefs=_coefs(spark, base_dir))
     batches.run_to_end(writer, run + "/checkpoint")
     return _alerts_view(spark, run + "/out").drop("batch_id")
 
 
 def resume_stream_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stop the stream scorer after its first micro-batch, restart it from the checkpoint, and union the outputs."""
+    """Stop the stream scorer after its first micro-batch of one file, restart it from the checkpoint, and union the outputs.
+
+    A topic recorded in one file is over after the first micro-batch.
+    """
     run = new_run_dir(spark, "resume_stream_after_stop")
     coefs = _coefs(spark, base_dir)
-    records = _replay(spark, base_dir, run)
+    records = topic.read_recorded_stream(spark, table_path(base_dir, "txn_messages"), 1)
     batches.run_batches(scorer.score_stream(records, run + "/out", coefs=coefs), run + "/checkpoint", 1)
-    batches.run_to_end(scorer.score_stream(records, run + "/out", coefs=coefs), run + "/checkpoint")
+    batches.run_to_end(scorer.score_stream(_records(spark, base_dir), run + "/out", coefs=coefs), run + "/checkpoint")
     return _alerts_view(spark, run + "/out").drop("batch_id", "message")
 
 
@@ -67,18 +57,19 @@ def score_stream_trained_model(spark: SparkSession, base_dir: str, kind: str = L
     """Score the stream with a model saved by a training job (logistic by default), loaded once."""
     model = saved_model(spark, base_dir, kind)
     run = new_run_dir(spark, "score_stream_trained_model")
-    writer = scorer.score_stream(_replay(spark, base_dir, run), run + "/out", model=model)
+    writer = scorer.score_stream(_records(spark, base_dir), run + "/out", model=model)
     batches.run_to_end(writer, run + "/checkpoint")
     return _alerts_view(spark, run + "/out").drop("batch_id")
 
 
-def stream_batch_summary(spark: SparkSession, base_dir: str, max_records_per_batch: int | None = None) -> DataFrame:
+def stream_batch_summary(spark: SparkSession, base_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Per micro-batch totals, predicted frauds and predicted normals of the scored stream.
 
-    ``max_records_per_batch`` bounds the records of every micro-batch.
+    ``max_files_per_batch`` bounds the files of every micro-batch, and so its records where the topic is recorded
+    in files of bounded size (see :func:`txnguard.sources.topic.record_topic`).
     """
     run = new_run_dir(spark, "stream_batch_summary")
-    records = _replay(spark, base_dir, run, max_records_per_batch)
+    records = topic.read_recorded_stream(spark, table_path(base_dir, "txn_messages"), max_files_per_batch)
     writer = scorer.score_stream(records, run + "/out", coefs=_coefs(spark, base_dir))
     batches.run_to_end(writer, run + "/checkpoint")
     return spark.read.parquet(f"{run}/out/{scorer.SUMMARIES}").select("batch_id", "total", "frauds", "normal")
@@ -87,7 +78,7 @@ def stream_batch_summary(spark: SparkSession, base_dir: str, max_records_per_bat
 def stream_prediction_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals of accepted, rejected and predicted records over the whole stream."""
     run = new_run_dir(spark, "stream_prediction_totals")
-    writer = totals.totals_stream(_replay(spark, base_dir, run), run + "/out", _coefs(spark, base_dir))
+    writer = totals.totals_stream(_records(spark, base_dir), run + "/out", _coefs(spark, base_dir))
     batches.run_to_end(writer, run + "/checkpoint")
     return totals.latest_totals(spark.read.parquet(f"{run}/out/{totals.TOTALS}"))
 
@@ -95,18 +86,19 @@ def stream_prediction_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dedupe_redelivered(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per group of redelivered copies with its size and prediction, kept in stream state."""
     run = new_run_dir(spark, "stream_dedupe_redelivered")
-    writer = dedupe.dedupe_stream(_replay(spark, base_dir, run), run + "/out", _coefs(spark, base_dir))
+    writer = dedupe.dedupe_stream(_records(spark, base_dir), run + "/out", _coefs(spark, base_dir))
     batches.run_to_end(writer, run + "/checkpoint")
     return dedupe.current_groups(spark.read.parquet(f"{run}/out/{dedupe.GROUPS}"))
 
 
-def messages_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land accepted records into a transaction table incrementally; rejects go to their own folder."""
-    run = new_run_dir(spark, "messages_to_table")
-    batches.run_to_end(landing.land_stream(_replay(spark, base_dir, run), run + "/out"), run + "/checkpoint")
-    return spark.read.parquet(f"{run}/out/{landing.TABLE}").select(*landing.TABLE_COLUMNS)
-
+def messages_to_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land accepted records into a transaction table incrementally; rejects go to their own folder.
 
+    With the ``out_dir`` of an earlier run, only files that were added to the topic since then are landed.
+    """
+    out = out_dir or new_run_dir(spark, "messages_to_table")
+    batches.run_to_end(landing.land_stream(_records(spark, base_dir), out + "/out"), out + "/checkpoint")
+    return spark.read.parquet(f"{out}/out/{landing.TABLE}").select(*landing.TABLE_COLUMNS)
 
 
 def score_live_topic(spark: SparkSession, servers: str, out_dir: str, checkpoint: str,

@@ -11,7 +11,7 @@ from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import metrics, training
 from txnguard.operators.scoring import score_pipeline
 from txnguard.operators.training import FOREST, LOGISTIC
-from txnguard.plans import log
+from txnguard.plans import log, report
 from txnguard.sources.tables import card_txns
 from txnguard.workspace import dataset_dir, new_run_dir
 
@@ -49,8 +49,7 @@ def _train(spark: SparkSession, base_dir: str, kind: str):
     model = training.fit(kind, ts)
     training.save_model(model, model_path(spark, base_dir, kind))
     scored = score_pipeline(model, ts.test)
-    for row in scored.select(LABEL, "prediction", "probability").limit(5).collect():
-        log.info("%s scored test row: %s", kind, row.asDict())
+    report(scored.select(LABEL, "prediction", "probability").limit(5), new_run_dir(spark, f"train_{kind}"), "scored_rows")
     return ts, model, scored
 
 
@@ -72,7 +71,8 @@ def train_logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame
     """Intercept and per-feature coefficients (on scaled features) of the weighted logistic regression."""
     ts = training.training_set(card_txns(spark, base_dir))
     model = training.fit(LOGISTIC, ts)
-    log.info("logistic fit: %s", training.logistic_fit_report(model))
+    fit = spark.createDataFrame([training.logistic_fit_report(model)], "iterations int, converged boolean")
+    report(fit, new_run_dir(spark, "train_logistic_coefficients"), "fit")
     return spark.createDataFrame(training.logistic_terms(model), "term string, coef double")
 
 

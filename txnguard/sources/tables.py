@@ -24,11 +24,6 @@ def txn_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "txn_messages")
 
 
-def txn_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines of CSV export files: file_name, line_no, line."""
-    return read_table(spark, base_dir, "txn_csv_lines")
-
-
 def scorer_coefs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of fixed linear scorers: model_id, term, coef."""
     return read_table(spark, base_dir, "scorer_coefs")

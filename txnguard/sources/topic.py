@@ -9,7 +9,7 @@ messages are written as text files; stream jobs accept either source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.layout import TOPIC, TOPIC_RECORD_SCHEMA
@@ -25,12 +25,23 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = TOPIC, sta
     return reader.load()
 
 
+#: Bytes of recorded files that a micro-batch reads at most; a larger file is a micro-batch of its own.
+BATCH_BYTES = 8 << 30
+
+
 def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay recorded topic records (Parquet files under ``path``) as a stream, oldest files first."""
+    """Recorded topic records as a stream, oldest files first; ``path`` is a folder of Parquet files or one file.
+
+    Micro-batches hold at most :data:`BATCH_BYTES`, or ``max_files_per_trigger`` files where that is given.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+    # as a pattern, the path may also be a single file
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def record_topic(records: DataFrame, path: str, n_files: int, max_records_per_file: int | None = None) -> str:
@@ -50,22 +61,20 @@ def record_topic(records: DataFrame, path: str, n_files: int, max_records_per_fi
     return path
 
 
-def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC, folder: str | None = None) -> None:
-    """Send each row's ``value`` (and ``key`` when present) to the topic, or to text files offline.
+def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC, folder: str | None = None) -> int:
+    """Send each row's ``value`` (and ``key`` when present) to the topic, or to text files offline; return how many.
 
-    The broker write raises when a send fails, failing the job rather than
-    dropping messages. Offline, each message becomes one line of a text file,
-    and the lines written are counted against the messages given.
+    Either write raises when a message can't be written, failing the job rather than dropping messages.
+    Offline, each message becomes one line of a text file. The messages are counted while they are written.
     """
+    if not (servers or folder):
+        raise ValueError("publish needs broker servers or an output folder")
+    sent = Observation()
+    messages = messages.observe(sent, F.count(F.lit(1)).alias("n"))
     if servers:
         cols = [c for c in ("key", "value") if c in messages.columns]
         (messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
-    elif folder:
-        messages.select(F.col("value").cast("string")).write.text(folder)
-        sent = messages.sparkSession.read.text(folder).count()
-        expected = messages.count()
-        if sent != expected:
-            raise RuntimeError(f"published {sent} of {expected} messages to {folder}")
     else:
-        raise ValueError("publish needs broker servers or an output folder")
+        messages.select(F.col("value").cast("string")).write.text(folder)
+    return sent.get["n"]

@@ -2,8 +2,8 @@
 
 Copies share a txn_id or, without one, identical value bytes. A streaming
 aggregation keyed by that identity keeps, per transaction, the earliest copy
-(smallest partition, then offset), the number of copies and the prediction,
-in the checkpointed state store. Each micro-batch writes the groups it changed;
+(smallest partition, then offset) and the number of copies in the checkpointed
+state store; only that copy is scored. Each micro-batch writes the groups it changed;
 the final view keeps each group's latest update. The state grows with the
 number of distinct transactions, so large deployments should use the RocksDB
 state store provider.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.functions.alerts import prediction_from_margin
-from txnguard.layout import ID
+from txnguard.layout import FEATURES, ID
 from txnguard.operators import messages, scoring
 from txnguard.operators.scoring import Coefficients
 from txnguard.streaming.batches import write_batch
@@ -28,10 +28,10 @@ GROUPS = "groups"
 def copy_groups(records: DataFrame, coefs: Coefficients) -> DataFrame:
     """Per group of copies: first copy's partition and offset, txn_id, n_copies and prediction."""
     decoded = messages.accepted(messages.validate_records(records))
-    scored = decoded.select(messages.copy_key().alias("_key"), "partition", "offset", ID,
-                            prediction_from_margin(scoring.margin(coefs)).alias("prediction"))
-    first = F.struct("partition", "offset", ID, "prediction")
-    return scored.groupBy("_key").agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("n_copies"))
+    copy = F.struct("partition", "offset", ID, *FEATURES)
+    groups = decoded.groupBy(messages.copy_key().alias("_key")).agg(F.min(copy).alias("_copy"), F.count(F.lit(1)).alias("n_copies"))
+    first = groups.select("_key", "n_copies", "_copy.*").withColumn("prediction", prediction_from_margin(scoring.margin(coefs)))
+    return first.select("_key", F.struct("partition", "offset", ID, "prediction").alias("_first"), "n_copies")
 
 
 @dataclass

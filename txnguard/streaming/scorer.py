@@ -87,18 +87,18 @@ class StreamScorer:
         validated = (messages.validate_records(batch).drop("value")
                      .withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
                      .persist(StorageLevel.MEMORY_AND_DISK))
+        scored = self.score(validated.where(F.col("reason").isNull()))
         try:
-            accepted = validated.where(F.col("reason").isNull())
-            scored = self.score(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+            scored.persist(StorageLevel.MEMORY_AND_DISK)
             write_batch(scored, self.out_dir, ALERTS, batch_id)
             rejects = validated.where(F.col("reason").isNotNull()).select("partition", "offset", "raw_text", "reason")
             write_batch(rejects, self.out_dir, REJECTS, batch_id)
             write_batch(batch_summary(scored, batch_id), self.out_dir, SUMMARIES, batch_id)
-            scored.unpersist()
             if self.fail_on_reject and not rejects.isEmpty():
                 raise RejectedRecordError(f"batch {batch_id} holds records that cannot be scored; "
                                           f"see {self.out_dir}/{REJECTS}/batch_id={batch_id}")
         finally:
+            scored.unpersist()
             validated.unpersist()
 
 
