@@ -17,7 +17,7 @@ from txnguard.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose perplexity under a model of trusted text is in their language's range."""
-    return quality.classify(docs, trusted_documents(spark, base_dir)).where("good").select(docs.columns)
+    return quality.keep_good(docs, trusted_documents(spark, base_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -95,6 +95,5 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is in its language's range."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
-    judged = quality.classify(docs, trusted_documents(spark, base_dir))
+    judged = quality.judge(read_table(spark, base_dir, "documents"), trusted_documents(spark, base_dir))
     return judged.select("doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), F.col("good").alias("kept"))
