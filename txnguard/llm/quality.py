@@ -22,7 +22,7 @@ from txnguard.llm.tables import stored, text_or_empty
 #: Characters of the longest runs.
 ORDER = 5
 #: Characters of a block's texts on average.
-BLOCK_CHARACTERS = 1 << 24
+BLOCK_CHARACTERS = 1 << 25
 #: Characters that a task handles at a time.
 SLICE = 1 << 20
 #: What the model takes for the number of different characters that a text may hold.
@@ -83,7 +83,7 @@ def _block_scores(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     sums = np.zeros(len(texts))
     if len(model):
         letters = model["run"].to_numpy().astype(f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        index, values = pd.Index(_keys(letters).ravel()), model["log_probability"].to_numpy()
+        index, values = pd.Index(_keys(letters).ravel()), model["log_probability"].to_numpy(np.float64)
         for places, codes, starts, runs in _slices(texts["text"]):
             found = index.get_indexer(_keys(codes)[starts])
             if (found < 0).any():
@@ -120,7 +120,7 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         before = F.substring("run", 1, size - 1)
         contexts = seen.groupBy(before.alias("before")).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
-        runs = wanted.select(F.expr(f"substring(run, {ORDER - size + 1})").alias("run")).distinct()
+        runs = wanted if size == ORDER else wanted.select(F.expr(f"substring(run, {ORDER - size + 1})").alias("run")).distinct()
         runs = runs.join(seen.select("run", "n", (F.col("n") - cut).alias("left")), "run", "left").withColumn("before", before)
         runs = runs.join(contexts, "before", "left").withColumn("shorter", F.expr("substring(run, 2)"))
         if known is None:
@@ -129,7 +129,7 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
             runs = runs.join(known.select(F.col("run").alias("shorter"), F.col("probability").alias("lower")), "shorter")
         own = F.coalesce(F.col("left") / F.col("total"), F.lit(0.0))
         known = stored(runs.select("run", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("probability")), "run_probabilities")
-    return known.select("run", F.log("probability").alias("log_probability"))
+    return known.select("run", F.log("probability").cast("float").alias("log_probability"))
 
 
 def log_likelihoods(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:
