@@ -113,6 +113,13 @@ SMALL_CASES = [
     ('{"a":{"b":1}}', "bad_type", None, None),
     ("oops", "not_json", None, None),
     ('{"a":1,', "not_json", None, None),
+    ('{"a":1},{}]', "not_json", None, None),
+    ('{"a":1},{}] junk', "not_json", None, None),
+    ('{"a":1,"y":0},{}]', "not_json", None, None),
+    ('{"a":"1"},{}] junk', "not_json", None, None),
+    ('{"a":1,"y":0,"m":"],{}]"}', None, 1.0, 0),
+    ('{"a":1,"m":[{}, [2]]}', None, 1.0, None),
+    ("[1,2],{}]", "not_json", None, None),
     ("[1,2]", "not_object", None, None),
     ("3", "not_object", None, None),
     ("", "not_json", None, None),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from txnguard.layout import FEATURES
 from txnguard.operators import training
+from txnguard.plans import messages
 from txnguard.plans import training as jobs
 
 
@@ -19,6 +20,17 @@ def base():
     return data_dir("sf0.1")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def published(spark):
+    """A session that published messages before; models that are fitted later must not notice."""
+    messages.publish_transaction_messages(spark, data_dir("sf0.001"))
+
+
+def test_partitions_follow_from_the_rows():
+    sizes = [training.train_partitions(n) for n in (0, 10, 10**7, 10**11)]
+    assert sizes == [8, 8, 40, 400_000]
+
+
 def test_logistic_job_counts_and_auc(spark, base):
     row = jobs.train_logistic_model(spark, base).first()
     assert row["model"] == "logistic"
@@ -79,3 +91,6 @@ def test_compare_trained_models(spark, base):
     rows = {r["model"]: r for r in jobs.compare_trained_models(spark, base).collect()}
     assert set(rows) == {"logistic", "forest"}
     assert rows["logistic"]["n_test"] == rows["forest"]["n_test"]
+    for r in rows.values():
+        assert r["auc"] >= 0.90
+        assert 0.0 < r["fraud_precision"] <= 1.0 and 0.5 < r["fraud_recall"] <= 1.0

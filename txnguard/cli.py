@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnguard.plans import exports, fixed_scoring, messages, preparation, profiling, streams, training
+from txnguard.plans import exports, fixed_scoring, messages, preparation, profiling, retraining, streams, training
 
-_MODULES = (profiling, preparation, fixed_scoring, training, exports, messages, streams)
+_MODULES = (profiling, preparation, fixed_scoring, training, exports, messages, streams, retraining)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -30,10 +30,13 @@ def _alone(text_sql: str, kind: str) -> str:
     """The text parsed as ``kind`` if it is one JSON value and nothing else, otherwise null.
 
     The parser ignores what follows a value, so the text is read as the first of two elements of an array:
-    text that ends its value or the array early, or adds another value, doesn't give two.
+    text that ends its value early, or adds another value, doesn't give two. Only text with a bracket can close
+    the array and supply the second element itself; it must also be the only element of an array of its own.
     """
     pair = f"from_json(concat('[', {text_sql}, ',{{}}]'), 'array<{kind}>', {_OPTS})"
-    return f"transform(array({pair}), p -> CASE WHEN size(p) = 2 THEN p[0] END)[0]"
+    single = f"size(from_json(concat('[', {text_sql}, ']'), 'array<variant>', {_OPTS})) = 1"
+    whole = f"size(p) = 2 AND (NOT contains({text_sql}, ']') OR {single})"
+    return f"transform(array({pair}), p -> CASE WHEN {whole} THEN p[0] END)[0]"
 
 
 def parse_sql(text_sql: str, features: Sequence[str] = FEATURES) -> str:

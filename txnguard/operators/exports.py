@@ -52,12 +52,12 @@ def _strict_checks_sql() -> str:
     return "array(" + ", ".join([*feature_ok, label_ok]) + ")"
 
 
-def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, refused lines) under strict rules.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every data line, typed, with its text and ``first_bad_field``: null where all its fields are valid.
 
-    A data line is accepted only with exactly 31 fields, every feature a
-    non-empty number and Class a non-empty integer literal. Refused lines carry
-    the first bad field (or 'field_count').
+    A valid line has exactly 31 fields, every feature a non-empty number and Class a non-empty integer literal;
+    with another number of fields the bad field is 'field_count'. Write the result where several outputs are made
+    of it, so that each line is parsed once.
     """
     staged = stage_lines(lines).where(~F.col("_header"))
     checks = F.expr(_strict_checks_sql())
@@ -67,11 +67,18 @@ def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_n") != N_FIELDS, F.lit("field_count"))
         .when(first_bad > 0, F.element_at(names, first_bad.cast("int")))
     )
-    checked = staged.withColumn("_bad", bad_field)
-    typed = checked.where(F.col("_bad").isNull()).select(*KEY, *typed_columns())
-    refused = checked.where(F.col("_bad").isNotNull()).select(
-        *KEY, F.col("_bad").alias("first_bad_field"), F.col("_text").alias("line"))
-    return typed, refused
+    return staged.select(*KEY, F.col("_text").alias("line"), bad_field.alias("first_bad_field"), *typed_columns())
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of valid lines, refused lines with their first bad field) of :func:`check_lines`."""
+    valid = F.col("first_bad_field").isNull()
+    return (checked.where(valid).select(*KEY, *RECORD_FIELDS), checked.where(~valid).select(*KEY, "first_bad_field", "line"))
+
+
+def strict_cast(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, refused lines) of the data lines, under the rules of :func:`check_lines`."""
+    return split_checked(check_lines(lines))
 
 
 def lenient_cast(lines: DataFrame) -> DataFrame:
@@ -79,31 +86,37 @@ def lenient_cast(lines: DataFrame) -> DataFrame:
     return stage_lines(lines).where(~F.col("_header")).select(*KEY, *typed_columns())
 
 
-def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(typed table, quarantine, outcome counts) for loading exports into a table.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line, typed, with its text and ``outcome``: accepted, header, field_count or not_a_number.
 
-    A line is accepted with exactly 31 fields, each empty or a number; empty
-    fields become null and Class is kept only as an integer literal. Header
-    lines are skipped and counted; every other line is accepted or quarantined
-    with its text and reason.
+    A line is accepted with exactly 31 fields, each empty or a number; empty fields become null and Class is kept
+    only as an integer literal. Write the result where several outputs are made of it.
     """
-    staged = stage_lines(lines)
     all_numbers = F.expr(f"forall(_f, x -> x = '' OR x RLIKE {sql_str(NUMBER_RE)})")
     outcome = (
         F.when(F.col("_header"), F.lit("header"))
         .when(F.col("_n") != N_FIELDS, F.lit("field_count"))
         .when(~all_numbers, F.lit("not_a_number"))
+        .otherwise(F.lit("accepted"))
     )
-    checked = staged.withColumn("_outcome", outcome)
-    typed = checked.where(F.col("_outcome").isNull()).select(*KEY, *typed_columns())
-    quarantine = checked.where(F.col("_outcome").isNotNull() & (F.col("_outcome") != "header")).select(
-        *KEY, F.col("_text").alias("line"), F.col("_outcome").alias("reason"))
-    counts = checked.groupBy(
-        F.when(F.col("_outcome").isNull(), F.lit("accepted"))
-        .when(F.col("_outcome") == "header", F.lit("header"))
-        .otherwise(F.lit("quarantined")).alias("outcome")
-    ).agg(F.count(F.lit(1)).alias("n_lines"))
-    return typed, quarantine, counts
+    return stage_lines(lines).select(*KEY, F.col("_text").alias("line"), outcome.alias("outcome"), *typed_columns())
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed table, quarantine, outcome counts) of :func:`classify_lines`, for loading exports into a table.
+
+    Header lines are skipped and counted; every other line is accepted or quarantined with its text and reason.
+    """
+    outcome = F.col("outcome")
+    typed = classified.where(outcome == "accepted").select(*KEY, *RECORD_FIELDS)
+    quarantine = classified.where(~outcome.isin("accepted", "header")).select(*KEY, "line", outcome.alias("reason"))
+    kind = F.when(outcome.isin("accepted", "header"), outcome).otherwise(F.lit("quarantined"))
+    return typed, quarantine, classified.groupBy(kind.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed table, quarantine, outcome counts) of the lines, under the rules of :func:`classify_lines`."""
+    return split_classified(classify_lines(lines))
 
 
 def scorable(lines: DataFrame) -> DataFrame:

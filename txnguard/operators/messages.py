@@ -91,3 +91,9 @@ def dedupe_messages(validated: DataFrame) -> DataFrame:
     )
     return groups.select(F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
                          ID, "n_copies")
+
+
+def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of each group of redelivered copies the one with the smallest (partition, offset), with ``columns``."""
+    whole = F.struct("partition", "offset", *columns)
+    return rows.groupBy(copy_key().alias("_key")).agg(F.min_by(whole, F.struct("partition", "offset")).alias("_row")).select("_row.*")

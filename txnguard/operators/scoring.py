@@ -62,6 +62,19 @@ def margin(coefs: Coefficients, features: Sequence[str] = FEATURES) -> Column:
     return expr
 
 
+def contributions(coefs: Coefficients, features: Sequence[str] = FEATURES) -> Column:
+    """(feature, contribution) of every feature that raises the margin, largest first, ties in feature order.
+
+    A contribution is coef x feature; the array is empty where none is above 0.
+    """
+    parts = [F.struct((-F.lit(coefs[f]) * F.col(f)).alias("rank"), F.lit(i).alias("place"), F.lit(f).alias("feature"))
+             for i, f in enumerate(features) if coefs.get(f)]
+    if not parts:
+        return F.expr("CAST(array() AS array<struct<feature: string, contribution: double>>)")
+    raising = F.array_sort(F.filter(F.array(*parts), lambda p: p["rank"] < 0))
+    return F.transform(raising, lambda p: F.struct(p["feature"].alias("feature"), (-p["rank"]).alias("contribution")))
+
+
 def score_linear(df: DataFrame, coefs: Coefficients, margin_col: str = "margin") -> DataFrame:
     """Valid rows with the margin and the prediction (1 when the margin is above 0)."""
     return (

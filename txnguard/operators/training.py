@@ -9,6 +9,8 @@ artifact so that batch and stream scorers apply exactly what was trained.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,8 +28,10 @@ from txnguard.operators.sampling import NoFraudRowsError, weight_column
 LOGISTIC = "logistic"
 FOREST = "forest"
 
-#: Partitions of the training rows, by id: a forest's samples depend on them, so they don't depend on the cluster.
-TRAIN_PARTITIONS = 32
+#: Training rows of one partition (about 250 bytes each), and the least number of partitions. A forest's samples
+#: depend on the partitions, so these follow from the rows alone and not from the cluster.
+ROWS_PER_PARTITION = 250_000
+LEAST_PARTITIONS = 8
 
 
 def feature_stages() -> list:
@@ -38,10 +42,14 @@ def feature_stages() -> list:
     ]
 
 
-def logistic_pipeline(max_iter: int = 10) -> Pipeline:
-    """Unregularised weighted logistic regression with an intercept, threshold 0.5."""
+def logistic_pipeline(max_iter: int = 10, penalty: float = 0.0) -> Pipeline:
+    """Weighted logistic regression with an intercept, threshold 0.5.
+
+    ``penalty`` / 2 times the sum of the squared coefficients of the scaled features is added to the loss.
+    """
     lr = LogisticRegression(featuresCol="features_scaled", labelCol=LABEL, weightCol="weight",
-                            maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True, threshold=0.5)
+                            maxIter=max_iter, regParam=penalty, elasticNetParam=0.0, fitIntercept=True, threshold=0.5,
+                            standardization=not penalty)
     return Pipeline(stages=[*feature_stages(), lr])
 
 
@@ -80,14 +88,14 @@ class TrainingSet:
         return self.rows.where(F.col("split") == "test")
 
 
-def training_set(df: DataFrame, ratio_from: str = "all") -> TrainingSet:
-    """Valid rows with Class 0 or 1, split by id hash and weighted.
+def training_set(df: DataFrame, ratio_from: str = "all", id_col: str = ID) -> TrainingSet:
+    """Valid rows with Class 0 or 1, split by a hash of ``id_col`` and weighted.
 
     The counts and the ratio come from one aggregation; the ratio is over all
     these rows (``ratio_from='all'``) or the training side only ('train').
     Without fraud rows training fails with a clear message.
     """
-    rows = df.where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1)).withColumn("split", split_side(ID))
+    rows = df.where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1)).withColumn("split", split_side(id_col))
     train = F.col("split") == "train"
     c = rows.agg(
         F.count_if(F.col(LABEL) == 0).alias("n0"),
@@ -105,15 +113,19 @@ def training_set(df: DataFrame, ratio_from: str = "all") -> TrainingSet:
                        c["n_train"], c["n_test"])
 
 
-def fit(kind: str, ts: TrainingSet) -> PipelineModel:
-    """Fit the pipeline of ``kind`` on the training side only.
+def train_partitions(n_rows: int) -> int:
+    return max(LEAST_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+
+
+def fit(kind: str, ts: TrainingSet, by: Sequence[str] = (ID,), pipeline: Pipeline | None = None) -> PipelineModel:
+    """Fit the pipeline of ``kind``, or the one given, on the training side only.
 
     The scaler and the optimiser make several passes over the training rows, so
-    they are spread over the task slots and persisted for the fit, then released.
+    they are spread by the columns ``by`` and persisted for the fit, then released.
     """
-    train = ts.train.repartition(TRAIN_PARTITIONS, ID).persist(StorageLevel.MEMORY_AND_DISK)
+    train = ts.train.repartition(train_partitions(ts.n_train), *by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline_for(kind).fit(train)
+        return (pipeline or pipeline_for(kind)).fit(train)
     finally:
         train.unpersist()
 

@@ -11,7 +11,7 @@ from txnguard.layout import FEATURES, ID, LABEL
 from txnguard.operators import lateness, messages, scoring
 from txnguard.sources import topic
 from txnguard.sources.tables import card_txns, scorer_coefs, txn_messages
-from txnguard.workspace import new_run_dir
+from txnguard.workspace import new_run_dir, written
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def publish_transaction_messages(spark: SparkSession, base_dir: str, servers: st
     """Every transaction row as one keyless JSON message, sent to the topic or to text files."""
     df = card_txns(spark, base_dir)
     path = new_run_dir(spark, "publish_transaction_messages")
-    out = df.select(ID, transaction_message(df).alias("value"))
+    out = written(df.select(ID, transaction_message(df).alias("value")), path + "/messages")
     topic.publish(out, servers=servers, folder=None if servers else path + "/topic")
     return out
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, ID, LABEL
-from txnguard.operators import dedupe, profile, sampling
+from txnguard.operators import correlations, dedupe, drift, messages, profile, sampling
 from txnguard.plans import report
-from txnguard.sources.tables import card_txns
-from txnguard.workspace import new_run_dir
+from txnguard.plans.sql_fragments import VALID_SQL
+from txnguard.sources.tables import card_txns, txn_messages
+from txnguard.workspace import new_run_dir, written
 
 
 def explore_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,6 +131,27 @@ def amount_quantiles_by_class(spark: SparkSession, base_dir: str, accuracy: int
                         F.col("_q")[2].alias("p99"), "max_amount")
 
 
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Pearson correlation of every pair of features, label included, over valid labelled rows.
+
+    Finds redundant features and those that move with fraud.
+    """
+    rows = card_txns(spark, base_dir).where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1))
+    return correlations.correlations(rows, [*FEATURES, LABEL])
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each feature's distribution on the topic is from that in the transaction table.
+
+    The distance is the two-sample Kolmogorov-Smirnov statistic: 0 for equal distributions, 1 for disjoint ones.
+    A feature that drifted gives the scorers values that they were not trained on.
+    """
+    arrived = messages.decode_messages(txn_messages(spark, base_dir)).select(*FEATURES)
+    arrived = written(arrived, new_run_dir(spark, "feature_drift"))
+    found = drift.distances(card_txns(spark, base_dir), arrived, FEATURES)
+    return found.select("feature", F.col("n_left").alias("n_table"), F.col("n_right").alias("n_topic"), "distance")
+
+
 # Reference SQL (DuckDB) stating what the profiling jobs return; tests compare the jobs with it.
 
 _STAT_COLUMNS = [*FEATURES, LABEL]
@@ -209,3 +232,12 @@ FEATURE_COLUMN_LIST_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name
 FROM information_schema.columns
 WHERE table_name = 'card_txns' AND column_name NOT IN ('txn_id', 'Class', 'weight', 'split')"""
+
+_PAIRED = [*FEATURES, LABEL]
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH v AS (SELECT * FROM card_txns WHERE Class IN (0, 1) AND {VALID_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+    f"CASE WHEN max({a}) > min({a}) AND max({b}) > min({b}) THEN corr({a}, {b}) END AS correlation FROM v"
+    for i, a in enumerate(_PAIRED) for b in _PAIRED[i + 1:])

@@ -8,15 +8,17 @@ source.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from txnguard.layout import ID
 from txnguard.operators import scoring
 from txnguard.operators import training as training_ops
 from txnguard.operators.training import LOGISTIC
 from txnguard.plans.training import saved_model
-from txnguard.sources import topic
+from txnguard.sources import serving, topic
 from txnguard.sources.tables import scorer_coefs, table_path
-from txnguard.streaming import batches, dedupe, landing, scorer, totals
+from txnguard.streaming import batches, dedupe, hourly, landing, scorer, totals
 from txnguard.workspace import new_run_dir
 
 
@@ -53,13 +55,32 @@ def resume_stream_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     return _alerts_view(spark, run + "/out").drop("batch_id", "message")
 
 
+def _score_with_model(spark: SparkSession, base_dir: str, model: PipelineModel, job: str) -> DataFrame:
+    run = new_run_dir(spark, job)
+    batches.run_to_end(scorer.score_stream(_records(spark, base_dir), run + "/out", model=model), run + "/checkpoint")
+    return _alerts_view(spark, run + "/out").select("partition", "offset", ID, "prediction", "confidence")
+
+
 def score_stream_trained_model(spark: SparkSession, base_dir: str, kind: str = LOGISTIC) -> DataFrame:
     """Score the stream with a model saved by a training job (logistic by default), loaded once."""
-    model = saved_model(spark, base_dir, kind)
-    run = new_run_dir(spark, "score_stream_trained_model")
-    writer = scorer.score_stream(_records(spark, base_dir), run + "/out", model=model)
-    batches.run_to_end(writer, run + "/checkpoint")
-    return _alerts_view(spark, run + "/out").drop("batch_id")
+    return _score_with_model(spark, base_dir, saved_model(spark, base_dir, kind), "score_stream_trained_model")
+
+
+def score_stream_in_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the stream with the model in service for these tables, loaded once."""
+    return _score_with_model(spark, base_dir, training_ops.load_model(serving.in_service(spark, base_dir)), "score_stream_in_service")
+
+
+def stream_quality_by_hour(spark: SparkSession, base_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Precision and recall of the saved linear scorer on the labelled stream, per hour of the records' timestamps.
+
+    A record counts in its own hour however late it arrives, so neither the order of arrival nor the size of the
+    micro-batches matters. An hour whose precision or recall falls is one in which the scorer stopped working.
+    """
+    run = new_run_dir(spark, "stream_quality_by_hour")
+    records = topic.read_recorded_stream(spark, table_path(base_dir, "txn_messages"), max_files_per_batch)
+    batches.run_to_end(hourly.hourly_stream(records, run + "/out", _coefs(spark, base_dir)), run + "/checkpoint")
+    return hourly.latest_hours(batches.read_output(spark, run + "/out", hourly.HOURS, hourly.HOURS_SCHEMA))
 
 
 def stream_batch_summary(spark: SparkSession, base_dir: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from txnguard.functions.values import all_finite
 from txnguard.layout import FEATURES, ID, LABEL
-from txnguard.operators import metrics, training
+from txnguard.operators import metrics, training, tuning
 from txnguard.operators.scoring import score_pipeline
 from txnguard.operators.training import FOREST, LOGISTIC
 from txnguard.plans import log, report
 from txnguard.sources.tables import card_txns
-from txnguard.workspace import dataset_dir, new_run_dir
+from txnguard.workspace import dataset_dir, new_run_dir, path_exists
 
 
 def model_path(spark: SparkSession, base_dir: str, kind: str) -> str:
@@ -21,16 +21,10 @@ def model_path(spark: SparkSession, base_dir: str, kind: str) -> str:
     return f"{dataset_dir(spark, base_dir, 'models')}/{kind}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def saved_model(spark: SparkSession, base_dir: str, kind: str) -> PipelineModel:
     """The saved model of ``kind`` for these tables, training and saving it first if there is none."""
     path = model_path(spark, base_dir, kind)
-    if not _exists(spark, path + "/metadata"):
+    if not path_exists(spark, path + "/metadata"):
         log.warning("no saved %s model at %s: training one", kind, path)
         _train(spark, base_dir, kind)
     return training.load_model(path)
@@ -46,23 +40,22 @@ def _counts(ts: training.TrainingSet) -> list:
 
 def _train(spark: SparkSession, base_dir: str, kind: str):
     ts = training.training_set(card_txns(spark, base_dir))
-    model = training.fit(kind, ts)
-    training.save_model(model, model_path(spark, base_dir, kind))
+    model = training.load_model(training.save_model(training.fit(kind, ts), model_path(spark, base_dir, kind)))
     scored = score_pipeline(model, ts.test)
     report(scored.select(LABEL, "prediction", "probability").limit(5), new_run_dir(spark, f"train_{kind}"), "scored_rows")
-    return ts, model, scored
+    return ts, scored
 
 
 def train_logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save and evaluate the weighted logistic regression: counts, ratio and hold-out AUC."""
-    ts, _, scored = _train(spark, base_dir, LOGISTIC)
+    ts, scored = _train(spark, base_dir, LOGISTIC)
     auc = metrics.roc_auc(scored, "p_fraud")
     return auc.select(F.lit(LOGISTIC).alias("model"), *_counts(ts), "auc")
 
 
 def train_forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save and evaluate the weighted random forest: AUC and weighted metrics on the hold-out."""
-    ts, _, scored = _train(spark, base_dir, FOREST)
+    ts, scored = _train(spark, base_dir, FOREST)
     ev = metrics.evaluate_scores(scored, "p_fraud", 0.5)
     return ev.select(F.lit(FOREST).alias("model"), *_counts(ts), "auc", "weighted_precision", "weighted_recall", "weighted_f1")
 
@@ -128,3 +121,20 @@ def evaluate_saved_model(spark: SparkSession, base_dir: str, kind: str = LOGISTI
     return ev.select(
         (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "tp", "fp", "tn", "fn", "auc",
         "weighted_precision", "weighted_recall", "weighted_f1")
+
+
+def tune_logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose the logistic model's penalty by cross-validation on the training rows, then refit, test and save it.
+
+    One row per penalty with its mean AUC over the folds. The test rows play no part in the choice; the refitted
+    model's AUC on them is reported.
+    """
+    path = new_run_dir(spark, "tune_logistic_model")
+    ts = training.training_set(card_txns(spark, base_dir))
+    compared = tuning.compare_penalties(ts)
+    chosen = tuning.best_penalty(compared)
+    fitted = training.fit(LOGISTIC, ts, pipeline=training.logistic_pipeline(penalty=chosen))
+    model = training.load_model(training.save_model(fitted, model_path(spark, base_dir, "tuned_logistic")))
+    report(metrics.roc_auc(score_pipeline(model, ts.test), "p_fraud").withColumn("penalty", F.lit(chosen)), path, "test_auc")
+    rows = [(p, ts.n_train, auc, p == chosen) for p, auc in compared]
+    return spark.createDataFrame(rows, "penalty double, n_train long, mean_auc double, chosen boolean")

@@ -9,7 +9,7 @@ messages are written as text files; stream jobs accept either source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.layout import TOPIC, TOPIC_RECORD_SCHEMA
@@ -44,6 +44,16 @@ def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def read_published_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that :func:`publish` wrote to text files, as a stream in the layout of topic records.
+
+    Text files carry only the values: key, partition, offset and timestamp are null.
+    """
+    lines = spark.readStream.option("maxBytesPerTrigger", str(BATCH_BYTES)).text(folder)
+    given = {"value": F.encode("value", "UTF-8"), "topic": F.lit(TOPIC)}
+    return lines.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_RECORD_SCHEMA.fields])
+
+
 def record_topic(records: DataFrame, path: str, n_files: int, max_records_per_file: int | None = None) -> str:
     """Write topic records to about ``n_files`` Parquet files, each a range of (partition, offset).
 
@@ -61,20 +71,17 @@ def record_topic(records: DataFrame, path: str, n_files: int, max_records_per_fi
     return path
 
 
-def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC, folder: str | None = None) -> int:
-    """Send each row's ``value`` (and ``key`` when present) to the topic, or to text files offline; return how many.
+def publish(messages: DataFrame, servers: str | None = None, topic: str = TOPIC, folder: str | None = None) -> None:
+    """Send each row's ``value`` (and ``key`` when present) to the topic, or to text files offline.
 
     Either write raises when a message can't be written, failing the job rather than dropping messages.
-    Offline, each message becomes one line of a text file. The messages are counted while they are written.
+    Offline, each message becomes one line of a text file.
     """
     if not (servers or folder):
         raise ValueError("publish needs broker servers or an output folder")
-    sent = Observation()
-    messages = messages.observe(sent, F.count(F.lit(1)).alias("n"))
     if servers:
         cols = [c for c in ("key", "value") if c in messages.columns]
         (messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
     else:
         messages.select(F.col("value").cast("string")).write.text(folder)
-    return sent.get["n"]

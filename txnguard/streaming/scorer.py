@@ -49,7 +49,7 @@ def model_alerts(decoded: DataFrame, model: PipelineModel) -> DataFrame:
     """Prediction and predicted-class probability of accepted records under a saved pipeline."""
     scored = scoring.score_pipeline(model, decoded)
     conf = alerts.confidence_from_probability(vector_to_array("probability"), "prediction")
-    return scored.select("partition", "offset", ID, "prediction", conf.alias("confidence"))
+    return scored.select("partition", "offset", ID, "Time", "Amount", "prediction", conf.alias("confidence"))
 
 
 def batch_summary(alert_rows: DataFrame, batch_id: int) -> DataFrame:

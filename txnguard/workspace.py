@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -56,3 +56,15 @@ def dataset_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
     """
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(base_dir) if "://" not in base_dir else base_dir).hex
     return _join(shared_root(spark), "txnguard", kind, tag)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as Parquet to ``path`` and read back, so that what follows doesn't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
