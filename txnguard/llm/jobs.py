@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import conversations, embedding_dedup, exact_dedup, minhash_dedup, mixing, pieces, quality, secret_scan, sharding
+from txnguard.llm import conversations, embedding_dedup, exact_dedup, fill_middle, minhash_dedup, mixing, periodic_runs, pieces, quality, secret_scan, sharding
 from txnguard.llm.tables import stored, text_or_empty
 from txnguard.sources.tables import read_table
 
@@ -97,3 +97,27 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is in its language's range."""
     judged = quality.judge(read_table(spark, base_dir, "documents"), trusted_documents(spark, base_dir))
     return judged.select("doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), F.col("good").alias("kept"))
+
+
+def rearrange_for_infilling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with digests of its output and of the text put back together."""
+    moved = fill_middle.rearrange(read_table(spark, base_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest run of repeated words, and digests of all its runs and of its text without repeats."""
+    found = docs.select("doc_id", periodic_runs.without_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # the longest; of equal ones the first, then the one with the smallest period
+    ranked = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.select("*", ranked.alias("best"))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), (-F.col("best.rank")).alias("length"),
+        F.col("best.period").alias("period"), F.expr("-best.rank * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words",
+    )
