@@ -67,15 +67,14 @@ def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _last_below(common: np.ndarray, strictly: bool) -> np.ndarray:
-    """For each index the last earlier one with a smaller (or equal) value, or 0. ``common[0]`` is below all."""
+    """For each index with a value above 0, the last earlier one with a smaller (or equal) value."""
     at = np.maximum(np.arange(len(common)) - 1, 0)
-    while True:
-        above = (common[at] >= common) if strictly else (common[at] > common)
-        above[0] = False
-        above &= at > 0
-        if not above.any():
-            return at
-        at[above] = at[at[above]]
+    left = np.flatnonzero(common > 0)
+    while len(left):
+        now = common[at[left]]
+        left = left[(now >= common[left]) if strictly else (now > common[left])]
+        at[left] = at[at[left]]
+    return at
 
 
 def branching_squares(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
