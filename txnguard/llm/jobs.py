@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import conversations, embedding_dedup, exact_dedup, fill_middle, minhash_dedup, mixing, periodic_runs, pieces, quality, secret_scan, sharding
+from txnguard.llm import conversations, embedding_dedup, exact_dedup, fill_middle, minhash_dedup, mixing, periodic_runs, pieces, quality, repeated_passages, secret_scan, sharding
 from txnguard.llm.tables import stored, text_or_empty
 from txnguard.sources.tables import read_table
 
@@ -121,3 +121,12 @@ def report_runs(docs: DataFrame) -> DataFrame:
         F.col("best.period").alias("period"), F.expr("-best.rank * 1000 div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words",
     )
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's bytes that an earlier document also holds in a passage of 50 or more, and a digest of the rest."""
+    cut = repeated_passages.remove_repeats(read_table(spark, base_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans",
+    )
