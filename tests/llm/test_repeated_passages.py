@@ -71,16 +71,17 @@ def test_merged_transforms_equal_one_sort():
     data = draw.integers(97, 100, size.sum()).astype(np.uint8)
     data[: size[:3].sum()] = 97
     strings = np.split(data, np.cumsum(size)[:-1])
-    letters, suffixes, sizes = [], [], []
-    for part in (range(0, 40), range(40, 41), range(41, 90)):
-        own = np.concatenate([strings[i] for i in part])
-        letter, further = transforms.circles(own, size[list(part)])
+    columns, suffixes = [], []
+    for source, part in enumerate((range(0, 40), range(40, 41), range(41, 90))):
+        letter, further = transforms.circles(np.concatenate([strings[i] for i in part]), size[list(part)])
         order = transforms.suffix_order(letter, further, 50)
-        circles = [bytes(np.tile(strings[i], 3)[at : at + 50]) for i in part for at in range(size[i])]
-        letters.append(letter[order])
-        suffixes += [circles[i] for i in order]
-        sizes.append(len(order))
-    place, group = transforms.merge(np.concatenate(letters), np.array(sizes), 50)
+        places = [(i, at) for i in part for at in range(size[i])]
+        for i, at in (places[j] for j in order):
+            columns.append((at or size[i], size[i] - at if at else 0, source))
+            suffixes += [bytes(strings[i][at : at + 50])] if at + 50 <= size[i] else []
+        columns[-len(order) :] = [(x, *c) for x, c in zip(letter[order].tolist(), columns[-len(order) :])]
+    letters, before, after, source = (np.array(c) for c in zip(*columns))
+    place, group = transforms.merge(letters.astype(np.uint64), before, after, source, 50)
     merged = [b""] * len(place)
     for suffix, at in zip(suffixes, place):
         merged[at] = suffix

@@ -30,7 +30,7 @@ from txnguard.workspace import new_run_dir
 #: Bytes of the strings that must not repeat, and of their anchors.
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text in a block, and of all text for each of the buckets that pieces are dealt to.
-BLOCK_BYTES, BUCKET_BYTES = 16 << 20, 8 << 20
+BLOCK_BYTES, BUCKET_BYTES = 16 << 20, 3 << 20
 #: Blocks that must have an anchor for its pieces to be cut into parts of so many strings.
 COMMON_BLOCKS, PART = 1000, 7
 _LAST = np.iinfo(np.int64).max
@@ -80,18 +80,11 @@ def anchors(data: np.ndarray) -> np.ndarray:
 def pieces(data: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
     """The pieces of texts that end at ``end``: first string, number of strings, anchor, its name, and the text's number."""
     at = anchors(data)
-    inside = np.ones(len(at), bool)
     begin = np.concatenate([[0], end[:-1]])
-    for back in range(1, LENGTH):
-        crossing = (end - back)[end - back >= begin]
-        inside[crossing[crossing < len(at)]] = False
-    changes = np.flatnonzero(np.diff(at) != 0) + 1
-    new = np.zeros(len(at) + 1, bool)
-    new[changes] = True
-    new[:-1] |= np.diff(inside, prepend=True) | (np.arange(len(at)) == 0)
-    edges = np.flatnonzero(new[:-1])
+    edges = np.sort(np.concatenate([np.flatnonzero(at[1:] != at[:-1]) + 1, begin, np.maximum(begin, end - LENGTH + 1)]))
+    edges = edges[(edges < len(at)) & (np.diff(edges, prepend=-1) != 0)]
     count = np.diff(np.append(edges, len(at)))
-    kept = inside[edges]
+    kept = edges + LENGTH <= end[np.searchsorted(end, edges, side="right")]
     first, count = edges[kept], count[kept]
     anchor = at[first]
     return {"first": first, "count": count, "anchor": anchor, "name": _names(data, anchor, ANCHOR), "text": np.searchsorted(end, first, side="right")}
@@ -223,7 +216,7 @@ def _select(block: pa.Table, repeated: pa.Table, buckets: int) -> pa.Table:
     for start, end in zip(starts, np.append(starts[1:], len(one))):
         own = one[start:end]
         text = rows[own, 4:-1][np.arange(width) < size[own][:, None]]
-        out.append([number, int(bucket[own[0]]), len(text), text.tobytes(), size[own].astype(np.int8), ids[found["text"][own]], None, None, None])
+        out.append([number, int(bucket[own[0]]), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True), size[own].astype(np.int8), ids[found["text"][own]], None, None, None])
     types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int8()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int8())]
     return pa.Table.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=schema)
 
@@ -236,29 +229,33 @@ def _ids(block: pa.Table) -> np.ndarray:
 def first_owners(data: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For each place of the pieces the smallest owner of a piece with the same LENGTH bytes; _LAST where fewer follow."""
     end = np.cumsum(size)
-    cuts = np.searchsorted(end, np.arange(transforms.MOST_BYTES, end[-1] + transforms.MOST_BYTES, transforms.MOST_BYTES), side="right")
-    cuts = np.unique(np.concatenate([[0], cuts, [len(size)]]))
+    cuts = np.unique(np.append(np.searchsorted(end, np.arange(0, end[-1], transforms.MOST_BYTES), side="left"), len(size)))
     letters, orders = [], []
     for low, high in zip(cuts[:-1], cuts[1:]):
         begin = end[low] - size[low]
         letter, further = transforms.circles(data[begin : end[high - 1]], size[low:high])
         order = transforms.suffix_order(letter, further, LENGTH)
         letters.append(letter[order])
-        orders.append(order + begin)
-    place, group = transforms.merge(np.concatenate(letters), np.array([len(o) for o in orders]), LENGTH)
+        orders.append((order + begin).astype(np.int32))
+    source = np.repeat(np.arange(len(orders), dtype=np.min_scalar_type(len(orders))), [len(o) for o in orders])
     order = np.concatenate(orders)
-    whole = np.repeat(end, size) - np.arange(len(data)) >= LENGTH
-    owners = np.full(len(data), _LAST)
-    owners[place] = np.where(whole, np.repeat(owner, size), _LAST)[order]
+    after = (np.repeat(end, size) - np.arange(len(data))).astype(np.int16)
+    before = (np.repeat(size, size) - after).astype(np.int16)
+    whole = order[after[order] >= LENGTH]
+    first = before == 0
+    before[first], after[first] = after[first], 0
+    place, group = transforms.merge(np.concatenate(letters), before[order], after[order], source, LENGTH)
+    owners = np.empty(len(whole), np.int64)
+    owners[place] = np.repeat(owner, size)[whole]
     least = np.minimum.reduceat(owners, np.flatnonzero(np.diff(group, prepend=-1)))
     out = np.full(len(data), _LAST)
-    out[order] = least[group[place]]
-    return np.where(whole, out, _LAST)
+    out[whole] = least[group[place]]
+    return out
 
 
 def _resolve(table: pa.Table) -> pa.Table:
     """For each piece of a bucket, as bits, which of its strings an earlier document has."""
-    data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
+    data = np.concatenate([_unpacked(table, row) for row in range(len(table))])
     size, owner = _numbers(table, "size").astype(np.int64), _numbers(table, "owner")
     begin = np.cumsum(size) - size
     # pieces that several blocks have are looked at once, for the smallest of their owners
@@ -285,7 +282,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 def _remove(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Each document of a block without the bytes that its repeated strings cover."""
     data, end, ids = _unpacked(block), _numbers(block, "end"), _ids(block)
-    begins = np.zeros(len(data) + LENGTH, bool)
+    starts = [np.zeros(0, np.int64)]
     answers = answers.sort_by("bucket")
     places = answers.filter(pc.equal(answers["bucket"], -1))
     if len(places):
@@ -293,22 +290,22 @@ def _remove(block: pa.Table, answers: pa.Table) -> pa.Table:
         bits, owner = _numbers(answers.filter(pc.greater(answers["bucket"], -1)), "bits"), ids[np.searchsorted(end, first, side="right")]
         smallest = np.full(len(bits), _LAST)
         np.minimum.at(smallest, which, owner)
+        # equal pieces of the block travelled as one, that of the smallest id; the others repeat it
         bits = np.where(owner > smallest[which], -1, bits[which]) if len(which) else bits
-        for i in range(_WINDOWS):
-            begins[first[(i < count) & (bits >> i & 1 == 1)] + i] = True
-    so_far = np.concatenate([np.zeros(LENGTH, np.int64), np.cumsum(begins[: len(data)])])
-    gone = so_far[LENGTH:] > so_far[: len(data)]
+        starts += [first[(i < count) & (bits >> i & 1 == 1)] + i for i in range(_WINDOWS)]
+    at = np.sort(np.concatenate(starts))
+    text = np.searchsorted(end, at, side="right")
+    new = np.flatnonzero((np.diff(at, prepend=-LENGTH - 1) > LENGTH) | (np.diff(text, prepend=-1) != 0))
+    opens, closes, text = at[new], at[np.append(new[1:], len(at)) - 1][: len(new)] + LENGTH, text[new]
     start = np.concatenate([[0], end[:-1]])
-    edge = np.zeros(len(data) + 1, bool)
-    edge[start] = True  # a span doesn't go on in the next document
-    opens = np.flatnonzero(gone & (~np.concatenate([[False], gone[:-1]]) | edge[:-1]))
-    closes = np.flatnonzero(gone & (~np.concatenate([gone[1:], [False]]) | np.concatenate([edge[1:-1], [True]]))) + 1 if len(data) else opens
-    text = np.searchsorted(end, opens, side="right")
     spans = pa.StructArray.from_arrays([pa.array(opens - start[text]), pa.array(closes - start[text])], names=["start", "end"])
-    left = np.concatenate([[0], np.cumsum(~gone)])
-    offsets = pa.array(np.append(left[start], left[-1]), pa.int64())
-    kept = pa.Array.from_buffers(pa.large_binary(), len(end), [None, offsets.buffers()[1], pa.py_buffer(data[~gone])])
-    columns = [pc.list_flatten(block["doc_id"].combine_chunks()), pa.array(end - start), pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(end) + 1)), pa.int32()), spans), kept.cast(pa.binary())]
+    view = memoryview(data)
+    left = b"".join(view[a:b] for a, b in zip([0, *closes.tolist()], [*opens.tolist(), len(data)]))
+    size = end - start - np.bincount(text, weights=closes - opens, minlength=len(end)).astype(np.int64)
+    offsets = pa.array(np.cumsum([0, *size]), pa.int64())
+    kept = pa.Array.from_buffers(pa.large_binary(), len(end), [None, offsets.buffers()[1], pa.py_buffer(left)])
+    rows = pa.array(np.searchsorted(text, np.arange(len(end) + 1)), pa.int32())
+    columns = [pc.list_flatten(block["doc_id"].combine_chunks()), pa.array(end - start), pa.ListArray.from_arrays(rows, spans), kept.cast(pa.binary())]
     return pa.Table.from_arrays(columns, names=["doc_id", "n_bytes", "spans", "kept"])
 
 
@@ -331,7 +328,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, common_block
     listed = blocks.mapInArrow(partial(_list_anchors, buckets=buckets), "block long, bucket int, anchors array<int>")
     repeated = listed.groupBy("bucket").applyInArrow(lambda t: _find_repeated(t, common_blocks), "block long, bucket int, anchors array<int>, common array<boolean>")
     selected = _stored(blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(partial(_select, buckets=buckets), _PIECES), "repeated_pieces")
-    resolved = selected.where("bucket >= 0").select("block", "bucket", "data", "size", "owner").groupBy("bucket").applyInArrow(_resolve, "block long, bucket int, bits array<long>")
+    resolved = selected.where("bucket >= 0").select("block", "bucket", "n_bytes", "data", "size", "owner").groupBy("bucket").applyInArrow(_resolve, "block long, bucket int, bits array<long>")
     places = selected.where("bucket < 0").select("block", "bucket", "which", "first", "count")
     answers = places.unionByName(resolved, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove, _RESULT)

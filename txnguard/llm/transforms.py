@@ -55,20 +55,27 @@ def suffix_order(letter: np.ndarray, further: np.ndarray, least: int) -> np.ndar
         further, known = further[further], 2 * known
 
 
-def merge(letters: np.ndarray, size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place, group): where each suffix of the transforms stands in the merged order, and the group of each place.
+def merge(letters: np.ndarray, before: np.ndarray, after: np.ndarray, source: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(place, group) of the suffixes that have ``length`` bytes, a multiple of a letter's, before their string ends.
 
-    ``letters`` are those of all transforms, one after the other, ``size`` their numbers. Places of one group share
-    their first ``length`` bytes, a multiple of a letter's.
+    All arrays hold the suffixes of one transform after the other: the letter before each, the bytes before it (all of
+    the string for the first suffix, as strings are circles), those after, and the transform. ``place`` is where each
+    suffix stands in the merged order, and ``group`` numbers the places; those of one group share ``length`` bytes.
     """
-    source = np.repeat(np.arange(len(size)), size).astype(np.min_scalar_type(len(size)))
-    group = np.zeros(len(letters), np.int32)
-    current = np.empty_like(letters)
-    for _ in range(length // LETTER):
-        current[np.argsort(source, kind="stable")] = letters
+    sources = None
+    for known in range(0, length, LETTER):
+        # the suffixes that lead to those asked for; a round steps back by one letter, so there are always as many
+        taking_part = (before >= length - known) & (after >= known)
+        current = letters[taking_part]
+        if sources is None:
+            sources, group = source[taking_part], np.zeros(len(current), np.int32)
+        else:
+            ordered = current
+            current = np.empty_like(ordered)
+            current[np.argsort(sources, kind="stable")] = ordered
         order = stable_order(current, 8 * LETTER)
         now, was = current[order], group[order]
-        group = np.zeros(len(letters), np.int32)
+        group = np.zeros(len(order), np.int32)
         np.cumsum((now[1:] != now[:-1]) | (was[1:] != was[:-1]), out=group[1:])
-        source = source[order]
-    return np.argsort(source, kind="stable"), group
+        sources = sources[order]
+    return np.argsort(sources, kind="stable"), group
