@@ -106,8 +106,9 @@ def _list(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
-def _packed(data: bytes | np.ndarray) -> pa.Array:
-    return pa.array([pa.compress(pa.py_buffer(data), "zstd", asbytes=True)], pa.binary())
+def _packed(data: bytes) -> bytes:
+    """Bytes compressed harder than by default: texts are moved three times, and compressed once."""
+    return pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
 
 
 def _unpacked(table: pa.Table, row: int = 0) -> np.ndarray:
@@ -131,7 +132,7 @@ def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
     def block() -> pa.RecordBatch:
         end = np.cumsum([len(t) for t in texts])
         data = b"".join(texts)
-        columns = [pa.array([number]), pa.array([len(data)]), _packed(data), pa.array([ids], pa.list_(pa.int64())), _list(end)]
+        columns = [pa.array([number]), pa.array([len(data)]), pa.array([_packed(data)]), pa.array([ids], pa.list_(pa.int64())), _list(end)]
         return pa.RecordBatch.from_arrays(columns, names=["block", "n_bytes", "data", "doc_id", "end"])
 
     for batch in batches:
@@ -216,7 +217,7 @@ def _select(block: pa.Table, repeated: pa.Table, buckets: int) -> pa.Table:
     for start, end in zip(starts, np.append(starts[1:], len(one))):
         own = one[start:end]
         text = rows[own, 4:-1][np.arange(width) < size[own][:, None]]
-        out.append([number, int(bucket[own[0]]), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True), size[own].astype(np.int8), ids[found["text"][own]], None, None, None])
+        out.append([number, int(bucket[own[0]]), len(text), _packed(text.tobytes()), size[own].astype(np.int8), ids[found["text"][own]], None, None, None])
     types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int8()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int8())]
     return pa.Table.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=schema)
 
