@@ -26,6 +26,9 @@ UNIT = 1 << 16
 #: Parts of texts that a Python worker remembers, up to twice as many, and the longest it does.
 REMEMBERED, REMEMBERED_LENGTH = 100_000, 40
 
+#: Below the score of any split.
+_NEVER = -(1 << 62)
+
 _PARTS = re.compile(" ( *[^ ]*)")
 
 
@@ -88,6 +91,30 @@ class Vocabulary:
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.encoded_parts.__getitem__, _parts(text)))) if text else []
 
+    @cached_property
+    def damaged(self) -> set[str]:
+        """Parts met so far whose pieces don't spell them."""
+        return set()
+
+    def _checked_part(self, text: str) -> tuple[int, ...]:
+        ids = self.encode_part(text)
+        if b"".join([self.spelled.get(i, b"") for i in ids]) != text.encode():
+            self.damaged.add(text[1:])
+        return ids
+
+    @cached_property
+    def checked_parts(self) -> _Remembered:
+        return _Remembered(self._checked_part)
+
+    def encode_checked(self, text: str) -> tuple[list[int], bool]:
+        """Ids, and whether they spell the text: whether its parts make it up and the ids of each spell that part.
+
+        A part is checked when it is solved, so one that occurs often is decoded once.
+        """
+        parts = _parts(text) if text else []
+        ids = list(chain.from_iterable(map(self.checked_parts.__getitem__, parts)))
+        return ids, " ".join(parts) == text and (not self.damaged or self.damaged.isdisjoint(parts))
+
     def count(self, text: str) -> int:
         return sum(map(self.counted_parts.__getitem__, _parts(text))) if text else 0
 
@@ -101,15 +128,16 @@ class Vocabulary:
             if k % 2:
                 ids += self._bytes(run)
             elif run:
-                best: list[int | None] = [0] + [None] * len(run)
-                last: list[tuple[int, int]] = [(0, 0)] * (len(run) + 1)
-                for end, (size, score, i) in self.automaton.iter(run):
-                    score += best[end + 1 - size]
-                    if best[end + 1] is None or score > best[end + 1]:
-                        best[end + 1], last[end + 1] = score, (size, i)
+                best = [0] + [_NEVER] * len(run)
+                last: list[tuple[int, int, int]] = [(0, 0, 0)] * (len(run) + 1)
+                for end, piece in self.automaton.iter(run):
+                    end += 1
+                    score = piece[1] + best[end - piece[0]]
+                    if score > best[end]:
+                        best[end], last[end] = score, piece
                 path, end = [], len(run)
                 while end:
-                    size, i = last[end]
+                    size, _, i = last[end]
                     path.append([i] if i >= 0 else self._bytes(run[end - 1]))
                     end -= size
                 ids += chain.from_iterable(reversed(path))
@@ -190,8 +218,8 @@ def encode_checked(spark: SparkSession, vocabulary: Vocabulary, text: Column) ->
         for batch in texts:
             ids, lossless = [], []
             for t in batch:
-                own = None if t is None else shared.value.encode(t)
-                lossless.append(own is None or shared.value.decode(own) == t)
+                own, same = (None, True) if t is None else shared.value.encode_checked(t)
+                lossless.append(same)
                 ids.append(own if own is None else np.array(own, np.int32))
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": lossless})
 
