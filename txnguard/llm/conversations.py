@@ -12,6 +12,8 @@ from pyspark.sql import Window
 
 #: Marks around each turn, and how the same marks inside a text are written.
 START, END = "<|im_start|>", "<|im_end|>"
+#: The role of turns that have none.
+NO_ROLE = "unknown"
 
 
 def _plain(text: Column) -> Column:
@@ -26,7 +28,7 @@ def with_prefix_hashes(turns: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").isNull(), "turn", "role", "text")
     placed = turns.withColumn("place", F.row_number().over(in_order))
     so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turn = [F.xxhash64(F.lit(half), "place", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))) for half in (1, 2)]
+    turn = [F.xxhash64(F.lit(half), "place", F.coalesce("role", F.lit(NO_ROLE)), F.coalesce("text", F.lit(""))) for half in (1, 2)]
     return placed.withColumn("prefix", F.struct(*[F.bit_xor(h).over(so_far).alias(f"h{i}") for i, h in enumerate(turn)]))
 
 
@@ -47,7 +49,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     next_turn = F.lead("place").over(Window.partitionBy("conv_id").orderBy("place"))
     continued = hashed.withColumn("next", next_turn).where("next is not null").select("prefix").distinct()
     longest = distinct.join(continued, "prefix", "left_anti").drop("prefix")
-    rendered = F.concat(F.lit(START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), _plain(F.col("text")), F.lit(END + "\n"))
+    rendered = F.concat(F.lit(START), F.coalesce("role", F.lit(NO_ROLE)), F.lit("\n"), _plain(F.col("text")), F.lit(END + "\n"))
     kept = hashed.join(longest, "conv_id").select("conv_id", "n_turns", "n_logged", "place", rendered.alias("turn"))
     texts = kept.groupBy("conv_id", "n_turns", "n_logged").agg(F.sort_array(F.collect_list(F.struct("place", "turn"))).alias("turns"))
     return texts.select("conv_id", "n_turns", "n_logged", F.array_join("turns.turn", "").alias("text"))
