@@ -117,6 +117,12 @@ def test_the_better_model_goes_into_service(spark):
     assert rows_of(streams.score_stream_in_service(spark, base).select("partition", "offset", "prediction")) == rows_of(want)
 
 
+def test_the_trained_model_serves_until_another_does(spark, tmp_path):
+    for table in ("card_txns", "txn_messages"):
+        spark.read.parquet(f"{data_dir('sf0.01')}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    assert rows_of(streams.score_stream_in_service(spark, str(tmp_path))) == rows_of(streams.score_stream_trained_model(spark, str(tmp_path)))
+
+
 def test_the_latest_entry_is_in_service(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         serving.in_service(spark, str(tmp_path))

@@ -67,8 +67,15 @@ def score_stream_trained_model(spark: SparkSession, base_dir: str, kind: str = L
 
 
 def score_stream_in_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the stream with the model in service for these tables, loaded once."""
-    return _score_with_model(spark, base_dir, training_ops.load_model(serving.in_service(spark, base_dir)), "score_stream_in_service")
+    """Score the stream with the model in service for these tables, loaded once.
+
+    Before any was put into service, that is the logistic model trained on the transaction table.
+    """
+    try:
+        model = training_ops.load_model(serving.in_service(spark, base_dir))
+    except FileNotFoundError:
+        model = saved_model(spark, base_dir, LOGISTIC)
+    return _score_with_model(spark, base_dir, model, "score_stream_in_service")
 
 
 def stream_quality_by_hour(spark: SparkSession, base_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
