@@ -5,6 +5,7 @@ is learnt from the corpus, stay in tables keyed by run and grow with the text. D
 a bounded size. Each block lists the different runs in its texts, the lists are joined with the counts of all
 orders, and the probabilities go back to the blocks that asked for them, where whole texts are scored. A block asks
 for each run once, however often its texts hold it, so far less is moved than one row per run of each document.
+Texts travel to their blocks in compressed packs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,29 @@ CHARACTERS = 150_000
 PRIOR_CHARACTERS = 100
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_KEPT = ["doc_id", "lang", "text_id", "length"]
+
+
+def _packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts on their way to the same block in one compressed pack: alone, most are too short to shrink much."""
+    codec = pa.Codec("zstd", compression_level=5)
+    for frame in frames:
+        frame["length"] = frame["text"].str.len()
+        packs = []
+        for block, texts in frame.groupby("block", sort=False):
+            data = "".join(texts["text"]).encode()
+            packs.append([block, *[texts[c].tolist() for c in _KEPT], len(data), codec.compress(data, asbytes=True)])
+        yield pd.DataFrame(packs, columns=["block", *_KEPT, "n_bytes", "data"])
+
+
+def _unpacked(packs: pd.DataFrame) -> pd.DataFrame:
+    """The texts of :func:`_packed`, one per row again."""
+    texts = []
+    for data, n_bytes, lengths in zip(packs["data"], packs["n_bytes"], packs["length"]):
+        whole = pa.decompress(data, n_bytes, "zstd", asbytes=True).decode()
+        ends = np.cumsum(lengths)
+        texts += [whole[start:end] for start, end in zip(ends - lengths, ends)]
+    return pd.DataFrame({c: np.concatenate(packs[c].tolist()) for c in _KEPT}).assign(text=pd.Series(texts, dtype=object))
 
 
 def _keys(codes: np.ndarray) -> np.ndarray:
@@ -61,9 +86,12 @@ def _slices(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             yield places, codes, starts, runs
 
 
-def _block_runs(texts: pd.DataFrame, trusted: pd.DataFrame) -> pd.DataFrame:
+def _block_runs(packs: pd.DataFrame, trusted: pd.DataFrame) -> pd.DataFrame:
     """The different runs of a block's texts, and how often its trusted texts hold them."""
     found = [pd.DataFrame({"run": pd.Series(dtype=object), "n": pd.Series(dtype="int64")})]
+    if packs.empty:  # trusted documents that the corpus doesn't hold
+        return found[0].assign(block=0)[["block", "run", "n"]]
+    texts = _unpacked(packs)
     known = texts["doc_id"].isin(trusted["doc_id"]).to_numpy() & texts["doc_id"].notna().to_numpy()
     for places, codes, starts, runs in _slices(texts["text"]):
         which, keys = pd.factorize(_keys(codes)[starts])
@@ -75,11 +103,12 @@ def _block_runs(texts: pd.DataFrame, trusted: pd.DataFrame) -> pd.DataFrame:
         if len(found) > 8:
             found = [pd.concat(found).groupby("run", sort=False, as_index=False)["n"].sum()]
     runs_of_block = pd.concat(found).groupby("run", sort=False, as_index=False)["n"].sum()
-    return runs_of_block.assign(block=texts["block"].iloc[0] if len(texts) else 0)[["block", "run", "n"]]
+    return runs_of_block.assign(block=packs["block"].iloc[0])[["block", "run", "n"]]
 
 
-def _block_scores(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+def _block_scores(packs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     """The log-likelihood of each of a block's texts; 0 for one that is empty."""
+    texts = _unpacked(packs)
     sums = np.zeros(len(texts))
     if len(model):
         letters = model["run"].to_numpy().astype(f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
@@ -89,7 +118,7 @@ def _block_scores(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
             if (found < 0).any():
                 raise ValueError("a block holds runs of characters that it didn't ask for")
             sums[places] = np.add.reduceat(values[found], np.cumsum(runs) - runs)
-    return texts[["doc_id", "lang", "text_id", "length"]].assign(log_likelihood=sums)
+    return texts[_KEPT].assign(log_likelihood=sums)
 
 
 def _lower(counts: DataFrame) -> DataFrame:
@@ -145,23 +174,26 @@ def log_likelihoods(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
     blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
     # a document without an id can't be trusted, so any block will do
-    texts = texts.select("*", content_id(F.col("text")).alias("text_id"), F.length("text").alias("length"))
-    texts = texts.withColumn("block", F.when(F.col("doc_id").isNotNull(), block).otherwise(F.pmod(F.xxhash64("text"), F.lit(blocks))))
+    dealt = F.when(F.col("doc_id").isNotNull(), block).otherwise(F.pmod(F.xxhash64("text"), F.lit(blocks)))
+    texts = texts.select("*", content_id(F.col("text")).alias("text_id"), dealt.alias("block"))
+    packs = texts.mapInPandas(_packed, "block long, doc_id array<string>, lang array<string>, text_id array<binary>, length array<long>, n_bytes long, data binary")
     partitions = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # both passes read the blocks as they were dealt out once
-    texts = texts.repartition(partitions, "block").persist()
+    packs = packs.repartition(partitions, "block").persist()
+    trusted = trusted_ids.select(F.col("doc_id").cast("string")).distinct().withColumn("block", block)
+    listed = packs.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(_block_runs, "block long, run string, n long")
+    # by run, as summing up and looking up both need them
+    listed = listed.repartition(partitions, "run").persist()
     try:
-        trusted = trusted_ids.select(F.col("doc_id").cast("string")).distinct().withColumn("block", block)
-        listed = texts.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(_block_runs, "block long, run string, n long")
-        listed = stored(listed, "block_runs")
         summed = stored(listed.groupBy("run").agg(F.sum("n").alias("n")), "runs")
         model = listed.select("block", "run").join(probabilities(summed.where("n > 0"), summed.select("run")), "run")
-        scored = texts.groupBy("block").cogroup(model.groupBy("block")).applyInPandas(
+        scored = packs.groupBy("block").cogroup(model.groupBy("block")).applyInPandas(
             _block_scores, "doc_id string, lang string, text_id binary, length long, log_likelihood double"
         )
         scored = stored(scored, "likelihoods")
     finally:
-        texts.unpersist()
+        listed.unpersist()
+        packs.unpersist()
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
@@ -193,6 +225,6 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose texts :func:`judge` finds out of range; all columns are kept."""
     bad = judge(docs, trusted_ids, id_col=id_col, lang_col=lang_col, text_col=text_col).where("not good")
-    bad = bad.select(F.col("lang").alias("_lang"), F.col("text_id").alias("_text")).distinct()
-    same = (content_id(text_or_empty(docs[text_col])) == F.col("_text")) & docs[lang_col].eqNullSafe(F.col("_lang"))
+    bad = bad.select("lang", "text_id").distinct()
+    same = (content_id(text_or_empty(docs[text_col])) == bad["text_id"]) & docs[lang_col].eqNullSafe(bad["lang"])
     return docs.join(bad, same, "left_anti")
