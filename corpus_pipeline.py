@@ -36,9 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with the piece ids of their texts, and whether decoding them gives the text back."""
-    encoded = docs.withColumn("encoded", pieces.encode_checked(spark, vocabulary(), F.col("text")))
-    return encoded.select(*docs.columns, "encoded.*")
+    """Documents with the piece ids of their texts, and whether decoding them gives the text back.
+
+    Columns of ``docs`` with the names of these two, ``piece_ids`` and ``lossless``, are replaced.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("piece_ids", "lossless")])
+    encoded = docs.select(row.alias("row"), pieces.encode_checked(spark, vocabulary(), F.col("text")).alias("encoded"))
+    return encoded.select("row.*", "encoded.*")
 
 
 STAGES = [
