@@ -4,8 +4,9 @@ One hash function orders all shingles; the smallest few values of a text's set a
 share most of their smallest values, so texts that are to be linked share at least a few values of their
 sketches. Inverted lists from values to texts find them. A text needs to enter only the lists of its rarer
 values to share a list with each of those texts, which keeps passages that many texts quote out of the
-lists of all but a few. Within a list, pairs whose sketches overlap too little are passed over, and the
-others are checked on their full sets.
+lists of all but a few. Within a list, the smallest values of two sketches together, which are the sketch of
+the union of both sets, estimate the similarity: it is the share of them that both sketches hold. Pairs
+with too low an estimate are passed over, and the others are checked on their full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from txnguard.llm.groups import CELL, by_cell, component_ids, content_id, in_cells, runs
 from txnguard.llm.tables import stored, text_or_empty
 
-#: Values of a sketch, and how many of them two texts must share to be compared. Of pairs with a similarity
+#: Values of a sketch, and how many of those of a union two texts must share to be compared. Of pairs with a similarity
 #: of exactly 0.8, 6 in 100,000 share fewer; more similar pairs, and those with a common neighbour, hardly ever do.
 SKETCH = 12
 SHARED = 4
@@ -59,6 +60,17 @@ def _sketches(words: int):
     return sketch
 
 
+def _shared_of_union(own: np.ndarray, others: np.ndarray, unused: int) -> np.ndarray:
+    """How many values of the union's sketch are in both sketches, for ``own`` and each row of ``others``.
+
+    Places from ``unused`` on are empty: the sets have no more values.
+    """
+    both = np.sort(np.hstack([np.broadcast_to(own, others.shape), others]), axis=1)
+    twice = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] < unused)
+    place = np.arange(1, both.shape[1]) - np.cumsum(twice, axis=1)  # in the union, where each value stands once
+    return (twice & (place < SKETCH)).sum(1)
+
+
 def _links_of(sets: list[np.ndarray], apart: np.ndarray | None, threshold: float) -> np.ndarray:
     """For each set the first of those it is linked with, directly or over others; ``apart`` limits pairs to different chunks."""
     sizes = np.array([len(s) for s in sets])
@@ -82,6 +94,7 @@ def _links_of(sets: list[np.ndarray], apart: np.ndarray | None, threshold: float
         marked[own] = True
         others = others[marked[sketches[others]].sum(1) >= least_shared[others]]
         marked[own] = False
+        others = others[_shared_of_union(sketches[i], sketches[others], len(values)) >= least_shared[others]]
         if not len(others):
             continue
         full = where[starts[i] : starts[i] + sizes[i]]
@@ -153,6 +166,6 @@ def near_duplicates(docs: DataFrame, words: int = 4, threshold: float = 0.8, id_
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without all but the ``first`` document of each component of :func:`near_duplicates`."""
-    dropped = near_duplicates(docs, words, threshold, id_col, text_col).where("not first").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (content_id(text_or_empty(docs[text_col])) == F.col("_text"))
+    dropped = near_duplicates(docs, words, threshold, id_col, text_col).where("not first").select("doc_id", "text_id")
+    same = docs[id_col].eqNullSafe(dropped["doc_id"]) & (content_id(text_or_empty(docs[text_col])) == dropped["text_id"])
     return docs.join(dropped, same, "left_anti")

@@ -158,7 +158,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 11) -> DataFrame:
     """``docs`` as the mix takes them: rows that :func:`plan_mix` doesn't take are left out, others may come repeatedly."""
-    plan = plan_mix(docs, id_col, text_col, source_col, seed).where("copies > 0").select(F.col("unit").alias("_unit"), "copies")
-    plan = plan.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
+    plan = plan_mix(docs, id_col, text_col, source_col, seed).where("copies > 0").select("unit", "copies")
+    plan = plan.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
     unit = content_id(docs[id_col], text_or_empty(docs[text_col]), docs[source_col])
-    return docs.join(plan, unit == F.col("_unit")).select(*[docs[c] for c in docs.columns])
+    return docs.join(plan, unit == plan["unit"]).select(*[docs[c] for c in docs.columns])

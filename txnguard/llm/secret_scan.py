@@ -110,10 +110,12 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
     }
     out = docs.drop("secrets")
     kept = out.columns
-    out = out.withColumns({f"_{kind}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for kind, p in patterns.items()})
-    out = out.withColumns({f"_{kind}": _spans(text, p, F.col(f"_{kind}"), kind, fits.get(kind, lambda _: F.lit(True))) for kind, p in patterns.items()})
-    exact = F.concat("_assign", "_access", "_hex")
-    apart = F.filter("_random", lambda r: ~F.exists(exact, lambda e: (e["start"] < r["end"]) & (r["start"] < e["end"])))
+    # longer than the caller's names, so that none of these is replaced
+    own = {kind: "_" * max(map(len, kept), default=0) + kind for kind in KINDS}
+    out = out.withColumns({own[kind]: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for kind, p in patterns.items()})
+    out = out.withColumns({own[kind]: _spans(text, p, F.col(own[kind]), kind, fits.get(kind, lambda _: F.lit(True))) for kind, p in patterns.items()})
+    exact = F.concat(own["assign"], own["access"], own["hex"])
+    apart = F.filter(own["random"], lambda r: ~F.exists(exact, lambda e: (e["start"] < r["end"]) & (r["start"] < e["end"])))
     return out.select(*[F.col(f"`{c}`") for c in kept], F.sort_array(F.concat(exact, apart)).alias("secrets"))
 
 
