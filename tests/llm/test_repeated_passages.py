@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from txnguard.llm import repeated_passages, transforms
@@ -61,6 +62,26 @@ def test_owners_do_not_depend_on_the_transforms(monkeypatch):
     assert (repeated_passages.first_owners(data, size, owner) == whole).all() and len(np.unique(whole)) > 20
 
 
+def test_only_strings_that_may_repeat_are_sorted(monkeypatch):
+    draw = np.random.default_rng(2)
+    phrases = draw.integers(97, 123, (40, 30), np.uint8)
+    texts = [np.concatenate([draw.integers(97, 123, 60, np.uint8), phrase, draw.integers(97, 123, 60, np.uint8)]) for phrase in phrases for _ in range(20)]
+    texts[7] = texts[3]
+    texts[9] = np.append(texts[3][:100], texts[9])
+    data = np.concatenate(texts)
+    columns = {"block": [0], "n_bytes": [len(data)], "data": [repeated_passages._packed(data.tobytes())], "doc_id": [list(range(len(texts)))], "end": [np.cumsum([len(t) for t in texts])]}
+    block = pa.table(columns)
+    listed = pa.Table.from_batches(repeated_passages._list_anchors(iter(block.to_batches()), 1))
+    selected = repeated_passages._select(block, repeated_passages._find_repeated(listed, 1000), 1)
+    sizes, whole = [], repeated_passages.first_owners
+    monkeypatch.setattr(repeated_passages, "first_owners", lambda data, size, owner: sizes.append(len(data)) or whole(data, size, owner))
+    answers = repeated_passages._resolve(selected.slice(1))
+    assert 0 < sum(sizes) < sum(selected["n_bytes"].to_pylist()) / 10
+    answers = pa.concat_tables([selected.slice(0, 1).select(["block", "bucket", "which", "first", "count"]), answers], promote_options="default")
+    spans = repeated_passages._remove(block, answers)["spans"].to_pylist()
+    assert {i: [(s["start"], s["end"]) for s in found] for i, found in enumerate(spans) if found} == {7: [(0, 150)], 9: [(0, 100)]}
+
+
 def test_no_documents(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,8 +5,9 @@ anchors, and neighbours mostly share theirs. So a text becomes pieces, one for e
 it. Three steps follow; documents are packed into blocks, so that Spark moves few and large rows.
 
 1. Anchors are counted by hash. Pieces whose anchor no other document has can't repeat and go no further.
-2. The other pieces are dealt by anchor. A task builds Burrows-Wheeler transforms of its pieces and merges them
-   (:mod:`txnguard.llm.transforms`), which groups equal 50-byte strings, and finds the first document of each group.
+2. The other pieces are dealt by anchor. A task drops the strings whose 44 bytes around the anchor no other piece has,
+   builds Burrows-Wheeler transforms of the rest and merges them (:mod:`txnguard.llm.transforms`), which groups equal
+   50-byte strings, and finds the first document of each group.
 3. The answers return to their blocks, where the bytes that they cover are cut out.
 
 Equal pieces of a block travel once. An anchor that many blocks have, such as that of a license's first line, has as
@@ -184,12 +185,12 @@ def _find_repeated(table: pa.Table, common_blocks: int) -> pa.Table:
     return pa.Table.from_arrays([table["block"], table["bucket"], *lists], names=["block", "bucket", "anchors", "common"])
 
 
-_PIECES = "block long, bucket int, n_bytes long, data binary, size array<tinyint>, owner array<long>, which array<int>, first array<int>, count array<tinyint>"
+_PIECES = "block long, bucket int, n_bytes long, data binary, size array<tinyint>, anchor array<tinyint>, owner array<long>, which array<int>, first array<int>, count array<tinyint>"
 
 
 def _select(block: pa.Table, repeated: pa.Table, buckets: int) -> pa.Table:
     """A block's pieces that may repeat: a row for each bucket with different ones, and one (bucket -1) for where they are."""
-    schema = ["block", "bucket", "n_bytes", "data", "size", "owner", "which", "first", "count"]
+    schema = ["block", "bucket", "n_bytes", "data", "size", "anchor", "owner", "which", "first", "count"]
     data, ids = _unpacked(block), _ids(block)
     found = pieces(data, _numbers(block, "end"))
     bucket, key = _keys(found["name"], buckets)
@@ -205,6 +206,7 @@ def _select(block: pa.Table, repeated: pa.Table, buckets: int) -> pa.Table:
     order = np.argsort(ids[found["text"]], kind="stable")
     found = {k: v[order] for k, v in found.items()}
     bucket, size = _keys(found["name"], buckets)[0], found["count"] + LENGTH - 1
+    anchor = (found["anchor"] - found["first"]).astype(np.int8)
     width = LENGTH + _WINDOWS - 1
     rows = np.zeros((len(size), width + 5), np.uint8)
     rows[:, :4] = bucket.astype(">u4").view(np.uint8).reshape(-1, 4)
@@ -212,13 +214,13 @@ def _select(block: pa.Table, repeated: pa.Table, buckets: int) -> pa.Table:
     rows[:, -1] = size
     _, one, which = np.unique(rows.view(f"S{width + 5}").ravel(), return_index=True, return_inverse=True)
     number = block["block"][0].as_py()
-    out = [[number, -1, 0, None, None, None, which.astype(np.int32), found["first"].astype(np.int32), found["count"].astype(np.int8)]]
+    out = [[number, -1, 0, None, None, None, None, which.astype(np.int32), found["first"].astype(np.int32), found["count"].astype(np.int8)]]
     starts = np.flatnonzero(np.diff(bucket[one], prepend=-1))
     for start, end in zip(starts, np.append(starts[1:], len(one))):
         own = one[start:end]
         text = rows[own, 4:-1][np.arange(width) < size[own][:, None]]
-        out.append([number, int(bucket[own[0]]), len(text), _packed(text.tobytes()), size[own].astype(np.int8), ids[found["text"][own]], None, None, None])
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int8()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int8())]
+        out.append([number, int(bucket[own[0]]), len(text), _packed(text.tobytes()), size[own].astype(np.int8), anchor[own], ids[found["text"][own]], None, None, None])
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int8()), pa.list_(pa.int8()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int8())]
     return pa.Table.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=schema)
 
 
@@ -254,6 +256,21 @@ def first_owners(data: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.nd
     return out
 
 
+def _shared(data: np.ndarray, size: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each piece the stretch, as first place and size, of all strings that another piece may have; size 0 if none.
+
+    Equal strings have their anchor at the same place, so they are in parts (:func:`_cut`) of the same name.
+    """
+    begin = np.cumsum(size) - size
+    parts = _cut({"first": begin, "count": size - LENGTH + 1, "anchor": begin + anchor, "name": begin, "piece": np.arange(len(size))}, data)
+    _, which, times = np.unique(parts["name"], return_inverse=True, return_counts=True)
+    first, count, piece = (parts[k][times[which] > 1] for k in ("first", "count", "piece"))
+    low, high = np.full(len(size), len(data)), np.zeros(len(size), np.int64)
+    np.minimum.at(low, piece, first)
+    np.maximum.at(high, piece, first + count + LENGTH - 1)
+    return low, np.maximum(high - low, 0)
+
+
 def _resolve(table: pa.Table) -> pa.Table:
     """For each piece of a bucket, as bits, which of its strings an earlier document has."""
     data = np.concatenate([_unpacked(table, row) for row in range(len(table))])
@@ -267,7 +284,13 @@ def _resolve(table: pa.Table) -> pa.Table:
     rows[:, -1] = size[order]
     _, one, which = np.unique(rows.view(f"S{width + 1}").ravel(), return_index=True, return_inverse=True)
     text, own_size = rows[one, :-1][np.arange(width) < size[order][one][:, None]], size[order][one]
-    first = first_owners(text, own_size, owner[order][one])
+    first = np.repeat(owner[order][one], own_size)
+    low, shared = _shared(text, own_size, _numbers(table, "anchor")[order][one])
+    some = shared > 0
+    if some.any():
+        low, shared = low[some], shared[some]
+        places = np.arange(shared.sum()) + np.repeat(low - np.cumsum(shared) + shared, shared)
+        first[places] = np.minimum(first[places], first_owners(text[places], shared, first[low]))
     start = np.empty(len(size), np.int64)
     start[order] = (np.cumsum(own_size) - own_size)[which]
     bits = np.zeros(len(size), np.int64)
@@ -329,7 +352,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, common_block
     listed = blocks.mapInArrow(partial(_list_anchors, buckets=buckets), "block long, bucket int, anchors array<int>")
     repeated = listed.groupBy("bucket").applyInArrow(lambda t: _find_repeated(t, common_blocks), "block long, bucket int, anchors array<int>, common array<boolean>")
     selected = _stored(blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(partial(_select, buckets=buckets), _PIECES), "repeated_pieces")
-    resolved = selected.where("bucket >= 0").select("block", "bucket", "n_bytes", "data", "size", "owner").groupBy("bucket").applyInArrow(_resolve, "block long, bucket int, bits array<long>")
+    resolved = selected.where("bucket >= 0").select("block", "bucket", "n_bytes", "data", "size", "anchor", "owner").groupBy("bucket").applyInArrow(_resolve, "block long, bucket int, bits array<long>")
     places = selected.where("bucket < 0").select("block", "bucket", "which", "first", "count")
     answers = places.unionByName(resolved, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove, _RESULT)
